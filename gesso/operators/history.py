@@ -62,7 +62,8 @@ def latest_change_per_instant(changes: DataFrame, match_on: str, effective: str,
 
 def apply_changes(versions: DataFrame, changes: DataFrame, key: str, version_key: str,
                   match_on: str, tracked: Sequence[str], effective: str,
-                  null_safe: bool = False, sequence: str | None = None) -> DataFrame:
+                  null_safe: bool = False, sequence: str | None = None,
+                  key_start: int | None = None) -> DataFrame:
     """Apply ``changes`` to the current versions and return every version.
 
     ``changes`` holds ``match_on`` (the name a change targets), the new values
@@ -75,6 +76,8 @@ def apply_changes(versions: DataFrame, changes: DataFrame, key: str, version_key
     current maximum; untracked columns come from the version they replace.
     Changes to one name should be unique per instant (see
     ``latest_change_per_instant``); otherwise ``sequence`` orders them.
+    New version keys follow ``key_start`` when given (for example the largest
+    key of a wider snapshot the result will join).
     """
     current = versions.where(F.col(CURRENT))
     closed = versions.where(~F.col(CURRENT) | F.col(CURRENT).isNull())
@@ -118,7 +121,9 @@ def apply_changes(versions: DataFrame, changes: DataFrame, key: str, version_key
 
     kept = merged.where(F.col(version_key).isNotNull())
     fresh = merged.where(F.col(version_key).isNull()).drop(version_key)
-    top = versions.agg(F.coalesce(F.max(version_key), F.lit(0)).alias("m")).first()["m"]
+    top = key_start
+    if top is None:
+        top = versions.agg(F.coalesce(F.max(version_key), F.lit(0)).alias("m")).first()["m"]
     fresh = dense_keys(fresh.select(key, START, *tracked, END, CURRENT, *other),
                        version_key, [F.col(key).asc_nulls_first(), F.col(START).asc()],
                        start=int(top))

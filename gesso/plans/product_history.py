@@ -31,7 +31,8 @@ def open_product_versions(products: DataFrame, as_of: str = HISTORY_START) -> Da
         "product_description", "price", "start_date", "end_date", "current_flag")
 
 
-def apply_price_changes(versions: DataFrame, changes: DataFrame, null_safe: bool = False) -> DataFrame:
+def apply_price_changes(versions: DataFrame, changes: DataFrame, null_safe: bool = False,
+                        key_start: int | None = None) -> DataFrame:
     """Apply price/description changes as type 2 history; return every version.
 
     Identical repeated changes count once, and of several changes to one name
@@ -41,7 +42,7 @@ def apply_price_changes(versions: DataFrame, changes: DataFrame, null_safe: bool
     return history.apply_changes(versions, latest.select("product_name", *TRACKED, "changed_at"),
                                  key="product_id", version_key="product_scd_id",
                                  match_on="product_name", tracked=TRACKED, effective="changed_at",
-                                 null_safe=null_safe)
+                                 null_safe=null_safe, key_start=key_start)
 
 
 def product_history(products: DataFrame, changes: DataFrame,

@@ -135,6 +135,14 @@ class CommittedStore:
         paths = [f"{self.root}/{spec.name}/run={r}" for r in runs]
         return self.spark.read.schema(spec.struct()).parquet(*paths).select(*spec.names)
 
+    def read_latest(self, spec: TableSpec) -> DataFrame | None:
+        """The rows of the latest committed run (run ids sort by time), or None."""
+        runs = sorted(self.committed_runs(spec.name))
+        if not runs:
+            return None
+        return self.spark.read.schema(spec.struct()).parquet(
+            f"{self.root}/{spec.name}/run={runs[-1]}").select(*spec.names)
+
     def append(self, spec: TableSpec, df: DataFrame, run_id: str) -> None:
         """Write the rows for ``run_id`` and then commit them.
 
