@@ -466,3 +466,33 @@ def compare_warehouses(incremental: WarehouseSync, full: WarehouseSync) -> DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------- partitioned fact orders
+def write_orders_by_month(orders: DataFrame, path: str) -> None:
+    """Write orders partitioned by order year and month, replacing earlier contents."""
+    (orders.withColumn("year", F.year("order_date")).withColumn("month", F.month("order_date"))
+     .repartition("year", "month")
+     .write.mode("overwrite").partitionBy("year", "month").parquet(path))
+
+
+def read_month(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
+    """One month of a month-partitioned table; only that partition's files are read."""
+    return spark.read.parquet(path).where((F.col("year") == year) & (F.col("month") == month))
+
+
+def partition_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Rows and revenue per (year, month) partition of a written orders table."""
+    return (spark.read.parquet(path).groupBy("year", "month")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum("total_amount").cast("decimal(20,2)").alias("revenue"))
+            .select(F.col("year").cast("int"), F.col("month").cast("int"), "rows", "revenue"))
+
+
+def write_partitioned_fact_orders_job(spark: SparkSession, source_dir: str,
+                                      path: str | None = None) -> DataFrame:
+    """Write the orders a first sync adds, partitioned by month, and summarise each partition."""
+    sync = _synced(spark, source_dir, "fact_orders")
+    target = path or run_dir(spark, "fact_orders_by_month")
+    write_orders_by_month(orders_view(sync, sync.added("fact_orders")), target)
+    return partition_summary(spark, target)
