@@ -258,3 +258,108 @@ def read_source_table_parallel_job(spark: SparkSession, source_dir: str,
                           partitions).select("order_id", "customer_id", "product_id",
                                              "order_date", "total_amount")
 
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the source folder's tables (views named as the
+# files) that state what the audits above return; tests compare the two.
+def _union(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+LIST_SOURCE_TABLES_SQL = _union(
+    f"SELECT '{n}' AS table_name, COUNT(*) AS row_count FROM src_{n}" for n in SOURCE_TABLES)
+
+CHECK_SOURCE_PRIMARY_KEYS_SQL = _union(
+    f"SELECT '{n}' AS table_name, 'primary_key' AS rule, '{k}' AS column_name, "
+    f"CAST(COALESCE(SUM(c) FILTER (WHERE k IS NULL OR c > 1), 0) AS BIGINT) AS n_rows "
+    f"FROM (SELECT {k} AS k, COUNT(*) AS c FROM src_{n} GROUP BY 1)"
+    for n, k in [("categories", "category_id"), ("suppliers", "supplier_id"),
+                 ("products", "product_id"), ("customers", "customer_id"),
+                 ("employees", "employee_id"), ("inventory", "inventory_id"),
+                 ("orders", "order_id"), ("shipments", "shipment_id")])
+
+CHECK_SOURCE_FOREIGN_KEYS_SQL = _union(
+    f"SELECT '{child}' AS table_name, '{col}' AS column_name, '{parent}' AS parent_table, "
+    f"COUNT(*) AS n_rows FROM src_{child} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM src_{parent} p WHERE p.{key} = c.{col})"
+    for child, col, parent, key in [
+        ("products", "category_id", "categories", "category_id"),
+        ("products", "supplier_id", "suppliers", "supplier_id"),
+        ("inventory", "product_id", "products", "product_id"),
+        ("orders", "customer_id", "customers", "customer_id"),
+        ("orders", "product_id", "products", "product_id"),
+        ("shipments", "order_id", "orders", "order_id")])
+
+# One SELECT per declared rule of the operational schemas.
+CHECK_SOURCE_COLUMNS_SQL = _union(
+    f"SELECT '{n}' AS table_name, '{c.name}' AS column_name, '{rule}' AS rule, "
+    f"COUNT(*) FILTER (WHERE {cond}) AS n_rows FROM src_{n}"
+    for n in SOURCE_TABLES for c in schema.SPECS[n].columns
+    for rule, cond in ([("not_null", f"{c.name} IS NULL")] if not c.nullable else [])
+    + ([("width", f"length({c.name}) > {c.width}")] if c.width else []))
+
+DEDUPE_REPEATED_DELIVERIES_SQL = _union(
+    f"SELECT '{n}' AS table_name, (SELECT COUNT(*) FROM {n}) AS rows_in, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {n})) AS rows_out, "
+    f"(SELECT COUNT(*) FROM {n}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {n})) AS removed"
+    for n, _ in REPEATABLE)
+
+_WS = r"regexp_replace(v, '^\s+|\s+$', '', 'g')"
+CATALOG_FEED_PROFILE_SQL = _union(
+    f"SELECT '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE v IS NULL) AS nulls, "
+    f"COUNT(*) FILTER (WHERE v IS NOT NULL AND {_WS} = '') AS blanks, "
+    f"COUNT(*) FILTER (WHERE starts_with(v, ' ')) AS leading_space, "
+    f"COUNT(DISTINCT v) AS distinct_values, CAST(MAX(length(v)) AS INT) AS max_length "
+    f"FROM (SELECT {c} AS v FROM catalog_feed)"
+    for c in [*CATALOG_COLUMNS, "source_file"])
+
+
+def _texts_sql(*columns: str) -> str:
+    parts = " UNION ALL ".join(f"SELECT {c} AS raw_text FROM catalog_feed WHERE {c} IS NOT NULL"
+                               for c in columns)
+    return f"SELECT DISTINCT raw_text FROM ({parts})"
+
+
+PARSE_FEED_QUANTITIES_SQL = f"""
+SELECT raw_text, {validate._sql_int('raw_text')} AS quantity
+FROM ({_texts_sql('product_stock_quantity', 'inventory_quantity')})
+"""
+
+PARSE_FEED_MONEY_SQL = f"""
+SELECT raw_text, {validate._sql_money('raw_text')} AS amount
+FROM ({_texts_sql('product_price', 'order_total_amount')})
+"""
+
+PARSE_FEED_DATES_SQL = f"""
+SELECT raw_text, {validate._sql_date('raw_text')} AS parsed
+FROM ({_texts_sql('order_date', 'shipment_date')})
+"""
+
+TRUNCATE_TO_WIDTH_SQL = f"""
+SELECT raw_text, substring(raw_text, 1, 64) AS cut, substring(raw_text, 1, 64) <> raw_text AS truncated
+FROM ({_texts_sql('product_name')})
+"""
+
+EMAIL_CASE_COLLISIONS_SQL = r"""
+SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS normalized_email,
+       COUNT(*) AS n_customers, COUNT(DISTINCT email) AS n_variants,
+       MIN(customer_id) AS min_customer_id
+FROM src_customers GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+SUPPLIER_NAME_COLLISIONS_SQL = """
+SELECT supplier_name, COUNT(*) AS n_suppliers, COUNT(DISTINCT country) AS n_countries,
+       MIN(supplier_id) AS min_supplier_id
+FROM src_suppliers GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+RESOLVE_PRODUCT_BY_NAME_SQL = """
+SELECT n.product_name, MIN(p.product_id) AS product_id, COUNT(*) AS n_matches
+FROM (SELECT DISTINCT product_name FROM price_changes) n
+JOIN src_products p ON p.product_name = n.product_name GROUP BY 1
+"""
+
+READ_SOURCE_TABLE_PARALLEL_SQL = """
+SELECT order_id, customer_id, product_id, order_date, total_amount FROM src_orders
+"""

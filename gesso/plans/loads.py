@@ -22,6 +22,7 @@ from gesso.functions.text import cut
 from gesso.operators.history import open_end
 from gesso.operators.joins import attach_picked, lowest_id_by
 from gesso.operators.keys import dense_keys
+from gesso.plans.validate import TYPED_CATALOG_SQL, VALID_PEOPLE_SQL
 
 ORDERS_LIMIT = 100
 
@@ -218,3 +219,52 @@ def build_fact_shipments(typed: DataFrame, dim_product: DataFrame, fact_orders:
 def build_fact_inventory(typed: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Inventory rows of every current product version of the line's name."""
     return build_inventory(typed, dim_product.where(F.col("current_flag")))
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB forms of the dimension builds whose rows involve no random pick;
+# keys are numbered in the same column order as ``dense_keys``.
+BUILD_CATEGORIES_SQL = f"""
+WITH d AS (SELECT DISTINCT category_name, category_description FROM ({TYPED_CATALOG_SQL}))
+SELECT row_number() OVER (ORDER BY category_name NULLS FIRST, category_description NULLS FIRST)
+       AS category_id, category_name, category_description FROM d
+"""
+
+BUILD_SUPPLIERS_SQL = f"""
+WITH d AS (SELECT DISTINCT substring(supplier_name, 1, 64) AS supplier_name,
+                  substring(supplier_contact_info, 1, 64) AS contact_info,
+                  substring(country, 1, 64) AS country FROM ({VALID_PEOPLE_SQL}))
+SELECT row_number() OVER (ORDER BY supplier_name NULLS FIRST, contact_info NULLS FIRST,
+                                   country NULLS FIRST) AS supplier_id, * FROM d
+"""
+
+BUILD_CUSTOMERS_SQL = f"""
+WITH d AS (SELECT DISTINCT substring(first_name, 1, 32) AS first_name,
+                  substring(last_name, 1, 32) AS last_name, substring(email, 1, 64) AS email,
+                  substring(phone, 1, 32) AS phone, substring(address, 1, 64) AS address
+           FROM ({VALID_PEOPLE_SQL}))
+SELECT row_number() OVER (ORDER BY first_name NULLS FIRST, last_name NULLS FIRST,
+                                   email NULLS FIRST, phone NULLS FIRST, address NULLS FIRST)
+       AS customer_id, * FROM d
+"""
+
+BUILD_EMPLOYEES_SQL = f"""
+WITH d AS (SELECT DISTINCT substring(employee_name, 1, 32) AS first_name,
+                  substring(employee_surname, 1, 32) AS last_name,
+                  substring(role, 1, 32) AS role,
+                  substring(employee_contact_info, 1, 64) AS contact_info
+           FROM ({VALID_PEOPLE_SQL}))
+SELECT row_number() OVER (ORDER BY first_name NULLS FIRST, last_name NULLS FIRST,
+                                   role NULLS FIRST, contact_info NULLS FIRST)
+       AS employee_id, * FROM d
+"""
+
+BUILD_DIM_DATE_SQL = f"""
+WITH t AS ({TYPED_CATALOG_SQL}),
+d AS (SELECT order_date AS date FROM t UNION SELECT shipment_date FROM t
+      WHERE shipment_date IS NOT NULL)
+SELECT row_number() OVER (ORDER BY date) AS date_id, date, CAST(day(date) AS INT) AS day,
+       CAST(month(date) AS INT) AS month, CAST(year(date) AS INT) AS year,
+       CAST(quarter(date) AS INT) AS quarter, CAST(weekofyear(date) AS INT) AS week_of_year
+FROM d WHERE date IS NOT NULL
+"""

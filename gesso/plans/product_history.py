@@ -171,3 +171,119 @@ def update_product_by_name_job(spark: SparkSession, source_dir: str, new_price:
     return (updated.where(F.col("product_name") == F.lit(name))
             .select("product_id", "product_name", "price", "start_date", "end_date",
                     "current_flag"))
+
+
+# ------------------------------------------------------- reference SQL
+# The history in DuckDB, written with window functions over one event list
+# per product (start state, then changes in time order); tests compare every
+# report above with the statement built on it.
+PRODUCT_VERSIONS_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM price_changes),
+best AS (SELECT product_name, changed_at, MAX(change_id) AS change_id FROM ch GROUP BY 1, 2),
+c AS (SELECT ch.* FROM ch JOIN best USING (product_name, changed_at, change_id)),
+ev AS (
+  SELECT product_id, product_name, price, product_description,
+         TIMESTAMP '2022-12-31 00:00:00' AS t, 0 AS kind FROM src_products
+  UNION ALL
+  SELECT p.product_id, p.product_name, c.price, c.product_description, c.changed_at, 1
+  FROM c JOIN src_products p ON p.product_name = c.product_name
+  WHERE c.changed_at >= TIMESTAMP '2022-12-31 00:00:00'),
+flagged AS (
+  SELECT *, CASE WHEN kind = 0 THEN 1
+                 WHEN price <> lag(price) OVER w
+                   OR product_description <> lag(product_description) OVER w THEN 1
+                 ELSE 0 END AS opens
+  FROM ev WINDOW w AS (PARTITION BY product_id ORDER BY t, kind)),
+numbered AS (
+  SELECT *, SUM(opens) OVER (PARTITION BY product_id ORDER BY t, kind
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v
+  FROM flagged),
+grouped AS (
+  SELECT product_id, v, any_value(product_name) AS product_name, MIN(t) AS start_date,
+         (array_agg(price ORDER BY t DESC))[1] AS price,
+         (array_agg(product_description ORDER BY t DESC))[1] AS product_description
+  FROM numbered GROUP BY 1, 2),
+ends AS (
+  SELECT *, lead(start_date) OVER (PARTITION BY product_id ORDER BY start_date) AS nxt
+  FROM grouped),
+keyed AS (
+  SELECT *, CASE WHEN v = 1
+                 THEN row_number() OVER (PARTITION BY v = 1 ORDER BY product_id)
+                 ELSE (SELECT COUNT(*) FROM src_products)
+                      + row_number() OVER (PARTITION BY v = 1 ORDER BY product_id, start_date)
+            END AS product_scd_id
+  FROM ends)
+SELECT product_scd_id, product_id, product_name, product_description, price, start_date,
+       COALESCE(nxt, TIMESTAMP '9999-12-31 00:00:00') AS end_date, nxt IS NULL AS current_flag
+FROM keyed
+"""
+
+APPLY_PRODUCT_PRICE_CHANGES_SQL = PRODUCT_VERSIONS_SQL
+
+DIM_PRODUCT_AS_OF_SQL = f"""
+SELECT product_id, product_name, product_description, price, start_date
+FROM ({PRODUCT_VERSIONS_SQL})
+WHERE start_date <= TIMESTAMP '2024-06-30 00:00:00' AND TIMESTAMP '2024-06-30 00:00:00' < end_date
+"""
+
+ORDERS_AT_HISTORICAL_PRICE_SQL = f"""
+WITH v AS ({PRODUCT_VERSIONS_SQL}),
+f AS (SELECT product_id, MIN(start_date) AS first_start FROM v GROUP BY 1),
+o AS (SELECT DISTINCT * FROM src_orders)
+SELECT o.order_id, o.product_id, o.order_date, v.price AS list_price, o.total_amount
+FROM o JOIN v ON o.product_id = v.product_id JOIN f ON f.product_id = v.product_id
+WHERE (CAST(o.order_date AS TIMESTAMP) >= v.start_date OR v.start_date = f.first_start)
+  AND CAST(o.order_date AS TIMESTAMP) < v.end_date
+"""
+
+PRICE_CHANGE_FREQUENCY_SQL = f"""
+WITH v AS ({PRODUCT_VERSIONS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY start_date) AS rn FROM v)
+SELECT product_id, COUNT(*) AS versions, MIN(price) AS min_price, MAX(price) AS max_price,
+       MAX(start_date) FILTER (WHERE rn = 2) AS first_change,
+       CASE WHEN COUNT(*) > 1 THEN MAX(start_date) FILTER (WHERE current_flag) END AS last_change
+FROM r GROUP BY 1
+"""
+
+SCD2_INTERVAL_AUDIT_SQL = f"""
+WITH v AS ({PRODUCT_VERSIONS_SQL}),
+l AS (SELECT *, lag(end_date) OVER (PARTITION BY product_id ORDER BY start_date, end_date)
+                AS prev_end FROM v)
+SELECT product_id, COUNT(*) AS versions, COUNT(*) FILTER (WHERE current_flag) AS current_versions,
+       COUNT(*) FILTER (WHERE start_date > prev_end) AS gaps,
+       COUNT(*) FILTER (WHERE start_date < prev_end) AS overlaps,
+       COUNT(*) FILTER (WHERE end_date <= start_date) AS inverted
+FROM l GROUP BY 1
+"""
+
+OPEN_PRODUCT_VERSIONS_SQL = """
+SELECT row_number() OVER (ORDER BY product_id) AS product_scd_id, product_id, category_id,
+       supplier_id, product_name, product_description, price,
+       TIMESTAMP '2022-12-31 00:00:00' AS start_date, TIMESTAMP '9999-12-31 00:00:00' AS end_date,
+       TRUE AS current_flag
+FROM src_products
+"""
+
+DETECT_TRACKED_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM price_changes)
+SELECT c.change_id, p.product_id,
+       COALESCE(p.price <> c.price OR p.product_description <> c.product_description, FALSE)
+         AS is_change,
+       (p.price IS DISTINCT FROM c.price
+        OR p.product_description IS DISTINCT FROM c.product_description) AS is_change_null_safe
+FROM c JOIN src_products p ON p.product_name = c.product_name
+"""
+
+UPDATE_PRODUCT_BY_NAME_SQL = """
+WITH target AS (SELECT product_name FROM src_products ORDER BY product_id LIMIT 1),
+cur AS (SELECT p.* FROM src_products p JOIN target t ON p.product_name = t.product_name)
+SELECT product_id, product_name, price, TIMESTAMP '2022-12-31 00:00:00' AS start_date,
+       CASE WHEN price <> 29.99 THEN TIMESTAMP '2024-06-01 00:00:00'
+            ELSE TIMESTAMP '9999-12-31 00:00:00' END AS end_date,
+       price = 29.99 AS current_flag
+FROM cur
+UNION ALL
+SELECT product_id, product_name, CAST(29.99 AS DECIMAL(10,2)), TIMESTAMP '2024-06-01 00:00:00',
+       TIMESTAMP '9999-12-31 00:00:00', TRUE
+FROM cur WHERE price <> 29.99
+"""

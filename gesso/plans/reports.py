@@ -248,3 +248,100 @@ def stratified_order_sample(orders: DataFrame, fraction: float = 0.01, seed: int
 
 def stratified_order_sample_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stratified_order_sample(*_src(spark, source_dir, "src_orders"))
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the extracts (registered as views under their table
+# names) that state what the reports above return; tests compare the two.
+ORDERS_WITH_CATEGORY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM src_orders),
+pc AS (SELECT p.product_id, c.category_name
+       FROM src_products p LEFT JOIN src_categories c ON p.category_id = c.category_id)
+SELECT o.*, pc.category_name FROM o LEFT JOIN pc ON o.product_id = pc.product_id
+"""
+
+REVENUE_BY_QUARTER_CATEGORY_SQL = f"""
+WITH oc AS ({ORDERS_WITH_CATEGORY_SQL})
+SELECT CAST(year(order_date) AS INT) AS year, CAST(quarter(order_date) AS INT) AS quarter,
+       category_name, COUNT(*) AS order_count, CAST(SUM(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM oc GROUP BY 1, 2, 3
+"""
+
+MONTH_OVER_MONTH_CATEGORY_REVENUE_SQL = f"""
+WITH oc AS ({ORDERS_WITH_CATEGORY_SQL}),
+m AS (SELECT category_name, CAST(date_trunc('month', order_date) AS DATE) AS month,
+             CAST(SUM(total_amount) AS DECIMAL(20,2)) AS revenue
+      FROM oc GROUP BY 1, 2)
+SELECT a.category_name, a.month, a.revenue, b.revenue AS prev_revenue,
+       CASE WHEN b.revenue IS NULL OR b.revenue = 0 THEN NULL
+            ELSE CAST(a.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) - 1 END AS change_ratio
+FROM m a LEFT JOIN m b
+  ON a.category_name IS NOT DISTINCT FROM b.category_name
+ AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+PRODUCT_SALES_TOP3_PER_CATEGORY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM src_orders),
+r AS (SELECT product_id, CAST(SUM(total_amount) AS DECIMAL(20,2)) AS revenue FROM o GROUP BY 1),
+k AS (SELECT r.product_id, p.product_name, c.category_id, c.category_name, r.revenue
+      FROM r JOIN src_products p ON r.product_id = p.product_id
+             JOIN src_categories c ON p.category_id = c.category_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category_id
+                                        ORDER BY revenue DESC, product_id) AS rank FROM k)
+SELECT category_name, CAST(rank AS INT) AS rank, product_id, product_name, revenue
+FROM ranked WHERE rank <= 3
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM src_orders),
+r AS (SELECT customer_id, COUNT(*) AS order_count,
+             CAST(SUM(total_amount) AS DECIMAL(20,2)) AS revenue FROM o GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, customer_id) AS rank FROM r)
+SELECT CAST(ranked.rank AS INT) AS rank, ranked.customer_id, c.email, ranked.order_count,
+       ranked.revenue
+FROM ranked LEFT JOIN src_customers c ON ranked.customer_id = c.customer_id
+WHERE ranked.rank <= 100
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM src_orders),
+r AS (SELECT customer_id, MIN(order_date) AS f, MAX(order_date) AS l, COUNT(*) AS n,
+             CAST(SUM(total_amount) AS DECIMAL(20,2)) AS rev FROM o GROUP BY 1)
+SELECT c.customer_id, c.email, r.f AS first_order_date, r.l AS last_order_date,
+       CAST(COALESCE(r.n, 0) AS BIGINT) AS order_count,
+       CAST(COALESCE(r.rev, 0) AS DECIMAL(20,2)) AS revenue
+FROM src_customers c LEFT JOIN r ON c.customer_id = r.customer_id
+"""
+
+SHIPMENT_DELAY_BY_MONTH_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date FROM src_orders),
+s AS (SELECT DISTINCT * FROM src_shipments WHERE shipment_date IS NOT NULL),
+p AS (SELECT o.order_date, s.shipment_date - o.order_date AS delay
+      FROM s JOIN o ON s.order_id = o.order_id)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, COUNT(*) AS shipments,
+       CAST(AVG(delay) AS DOUBLE) AS avg_delay_days, CAST(MAX(delay) AS INT) AS max_delay_days,
+       COUNT(*) FILTER (WHERE delay < 0) AS early_shipments
+FROM p GROUP BY 1
+"""
+
+OPEN_SHIPMENT_BACKLOG_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date FROM src_orders),
+sh AS (SELECT DISTINCT order_id FROM src_shipments WHERE shipment_date IS NOT NULL)
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS order_month, COUNT(*) AS orders,
+       COUNT(*) FILTER (WHERE sh.order_id IS NULL) AS unshipped,
+       CAST(COUNT(*) FILTER (WHERE sh.order_id IS NULL) AS DOUBLE) / COUNT(*) AS unshipped_share
+FROM o LEFT JOIN sh ON o.order_id = sh.order_id GROUP BY 1
+"""
+
+INVENTORY_BY_LOCATION_CATEGORY_SQL = """
+SELECT i.location, c.category_name, CAST(SUM(i.quantity) AS BIGINT) AS total_quantity,
+       COUNT(*) AS inventory_rows
+FROM src_inventory i LEFT JOIN src_products p ON i.product_id = p.product_id
+     LEFT JOIN src_categories c ON p.category_id = c.category_id
+GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_BY_ORDERS_SQL = """
+SELECT product_id, COUNT(*) AS est_orders FROM src_orders
+GROUP BY 1 ORDER BY est_orders DESC, product_id LIMIT 20
+"""
