@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space trimmed from both ends before a value is tested or parsed:
-# Java's \s class (space, tab, line feed, vertical tab, form feed, return).
-_EDGE_SPACE = r"^\s+|\s+$"
+# space, tab, line feed, vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _c(col: Column | str) -> Column:
@@ -26,7 +26,7 @@ def cut(col: Column | str, width: int | None) -> Column:
 
 def trim_ws(col: Column | str) -> Column:
     """Remove surrounding white space (not only the space character)."""
-    return F.regexp_replace(_c(col), _EDGE_SPACE, "")
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column | str) -> Column:

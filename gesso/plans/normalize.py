@@ -18,7 +18,7 @@ from gesso import schema
 from gesso.operators.checks import require_clean, table_report
 from gesso.plans import loads, validate
 from gesso.session import run_dir
-from gesso.sources.tables import count_tables, read_table, write_snapshot
+from gesso.sources.tables import count_tables, read_snapshot, read_table, write_snapshot
 
 DEFAULT_SEED = 42
 
@@ -112,8 +112,7 @@ def normalize_feeds(spark: SparkSession, catalog: DataFrame, people: DataFrame,
     write_snapshot(tables, target)
     write_snapshot({"_quarantine/catalog": validate.catalog_quarantine(catalog),
                     "_quarantine/people": validate.people_quarantine(people)}, target)
-    written = {name: spark.read.parquet(f"{target}/{name}") for name in tables}
-    return count_tables(written)
+    return count_tables(read_snapshot(spark, target, schema.OPERATIONAL))
 
 
 def normalize_feeds_job(spark: SparkSession, source_dir: str, target: str | None = None,

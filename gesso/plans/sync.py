@@ -191,12 +191,11 @@ class WarehouseSync:
         self.run_id = run_id or self._unfinished_run() or f"r{uuid.uuid4().hex[:16]}"
 
     def _unfinished_run(self) -> str | None:
-        commits = self.store._commits()
-        if commits is None:
-            return None
-        runs = (commits.groupBy("run").agg(F.count_distinct("table").alias("n"))
-                .where(F.col("n") < len(ORDER)).collect())
-        return runs[0]["run"] if runs else None
+        tables_per_run: dict[str, set[str]] = {}
+        for table, run in self.store.commits():
+            tables_per_run.setdefault(run, set()).add(table)
+        unfinished = sorted(r for r, t in tables_per_run.items() if len(t) < len(ORDER))
+        return unfinished[0] if unfinished else None
 
     def table(self, name: str) -> DataFrame:
         """The committed rows of a warehouse table."""

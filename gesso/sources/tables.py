@@ -98,9 +98,10 @@ def write_snapshot(tables: Mapping[str, DataFrame], root: str) -> None:
         df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}")
 
 
-def read_snapshot(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Read tables written by ``write_snapshot``."""
-    return {n: spark.read.parquet(f"{root.rstrip('/')}/{n}") for n in names}
+def read_snapshot(spark: SparkSession, root: str, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
+    """Read tables written by ``write_snapshot`` with their declared schemas."""
+    return {s.name: spark.read.schema(s.struct()).parquet(f"{root.rstrip('/')}/{s.name}")
+            for s in specs}
 
 
 class CommittedStore:
@@ -109,6 +110,7 @@ class CommittedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: set[tuple[str, str]] | None = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -116,13 +118,21 @@ class CommittedStore:
         except AnalysisException:
             return None
 
+    def commits(self) -> set[tuple[str, str]]:
+        """All (table, run) commit records, read once per store object.
+
+        One writer is assumed: later commits come from ``append`` on this
+        object, which records them here as well.
+        """
+        if self._known is None:
+            records = self._commits()
+            self._known = set() if records is None else {
+                (r["table"], r["run"]) for r in records.select("table", "run").distinct().collect()}
+        return self._known
+
     def committed_runs(self, name: str) -> list[str]:
         """Run ids whose append to ``name`` completed (a short list)."""
-        commits = self._commits()
-        if commits is None:
-            return []
-        return [r["run"] for r in commits.where(F.col("table") == name)
-                .select("run").distinct().collect()]
+        return sorted(run for table, run in self.commits() if table == name)
 
     def is_committed(self, name: str, run_id: str) -> bool:
         return run_id in self.committed_runs(name)
@@ -153,3 +163,4 @@ class CommittedStore:
         marker = self.spark.createDataFrame([(spec.name, run_id)], "table string, run string")
         marker.coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/_commits/entry={spec.name}.{run_id}")
+        self.commits().add((spec.name, run_id))
