@@ -33,13 +33,15 @@ def monthly_category_orders(orders: DataFrame, products: DataFrame,
 
 
 def forecast_monthly(history: DataFrame, first_year: int, last_year: int,
-                     horizon_year: int) -> DataFrame:
-    """Forecast each month of ``horizon_year`` per category from two or more training years.
-
-    Additive model per category: a linear level through the yearly means
-    plus a month-of-year effect, the average deviation of that month from
-    the level. Months without orders count as zero. Every step is a grouped
-    aggregate over at most categories x months rows.
+                     horizon_year: int, season_weight: float = 0.5) -> DataFrame:
+    """Forecast each month of ``horizon_year`` per category from the training years.
+
+    A category's level is its mean monthly count over the training years
+    (months without orders count as zero). Month-of-year effects are pooled
+    over all categories, where counts are large enough to show them, and
+    shrunk towards no effect by ``season_weight``; per-category seasonality
+    and trends from two years of monthly counts mostly fit noise. Every step
+    is a grouped aggregate over at most categories x months rows.
     """
     spark = history.sparkSession
     years = list(range(first_year, last_year + 1))
@@ -51,25 +53,18 @@ def forecast_monthly(history: DataFrame, first_year: int, last_year: int,
     # Categories x training months is small: categories times 12 per year.
     grid = (categories.crossJoin(F.broadcast(months))
             .join(observed, ["category_name", "year", "month_of_year"], "left")
-            .withColumn("orders", F.coalesce("orders", F.lit(0)).cast("double"))
-            .withColumn("t", (F.col("year") - first_year) * 12 + F.col("month_of_year")))
-    yearly = grid.groupBy("category_name", "year").agg(F.avg("orders").alias("mean"),
-                                                       F.avg("t").alias("mid"))
-    trend = yearly.groupBy("category_name").agg(
-        F.regr_slope("mean", "mid").alias("slope"),
-        F.regr_intercept("mean", "mid").alias("intercept"))
-    trend = trend.fillna({"slope": 0.0})
-    level = F.col("intercept") + F.col("slope") * F.col("t")
-    season = (grid.join(trend, "category_name")
-              .groupBy("category_name", "month_of_year")
-              .agg(F.avg(F.col("orders") - level).alias("season")))
-    horizon = spark.createDataFrame([(m,) for m in range(1, 13)], "month_of_year int")
-    t_future = (horizon_year - first_year) * 12 + F.col("month_of_year")
-    return (season.join(trend, "category_name").join(horizon, "month_of_year")
+            .withColumn("orders", F.coalesce("orders", F.lit(0)).cast("double")))
+    level = grid.groupBy("category_name").agg(F.avg("orders").alias("level"))
+    per_month = grid.groupBy("month_of_year").agg(F.sum("orders").alias("month_total"))
+    index = (per_month.crossJoin(per_month.agg(F.avg("month_total").alias("mean_total")))
+             .select("month_of_year",
+                     (1.0 + season_weight * (F.col("month_total") / F.col("mean_total") - 1.0))
+                     .alias("season")))
+    return (level.crossJoin(F.broadcast(index))
             .select("category_name",
                     F.make_date(F.lit(horizon_year), F.col("month_of_year"), F.lit(1)).alias("month"),
-                    F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * t_future
-                               + F.col("season")).alias("forecast_orders")))
+                    F.when(F.col("season").isNull(), F.col("level"))
+                    .otherwise(F.col("level") * F.col("season")).alias("forecast_orders")))
 
 
 def forecast_category_demand(orders: DataFrame, products: DataFrame, categories: DataFrame,
@@ -154,14 +149,20 @@ def delay_examples(orders: DataFrame, shipments: DataFrame, products: DataFrame,
 
 
 def delay_pipeline(seed: int = SEED) -> Pipeline:
-    """Category one-hot, month, amount and customer volume into boosted trees."""
+    """Category one-hot, month, amount and customer volume into boosted trees.
+
+    Leaves need at least 200 orders and steps are small, so where the
+    features carry little signal the model stays close to the mean delay
+    instead of fitting noise.
+    """
     return Pipeline(stages=[
         StringIndexer(inputCol="category_name", outputCol="__cat", handleInvalid="keep"),
         OneHotEncoder(inputCols=["__cat"], outputCols=["__cat_vec"]),
         VectorAssembler(inputCols=["order_month", "log_amount", "customer_volume", "__cat_vec"],
                         outputCol="__features"),
         GBTRegressor(featuresCol="__features", labelCol="delay_days",
-                     predictionCol="predicted_delay_days", maxIter=20, maxDepth=4, seed=seed),
+                     predictionCol="predicted_delay_days", maxIter=20, maxDepth=3,
+                     minInstancesPerNode=200, stepSize=0.05, seed=seed),
     ])
 
 
