@@ -495,3 +495,125 @@ def write_partitioned_fact_orders_job(spark: SparkSession, source_dir: str,
     target = path or run_dir(spark, "fact_orders_by_month")
     write_orders_by_month(orders_view(sync, sync.added("fact_orders")), target)
     return partition_summary(spark, target)
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements of one sync into an empty warehouse, over the extracts
+# registered as views; warehouse ids follow the source ids' order, as the
+# sync numbers new rows. Tests compare the sync queries with them.
+_SYNC_MAPS_SQL = """
+dp AS (SELECT row_number() OVER (ORDER BY p.product_id) AS wh_id, p.*
+       FROM src_products p
+       WHERE p.category_id IN (SELECT category_id FROM src_categories)
+         AND p.supplier_id IN (SELECT supplier_id FROM src_suppliers)),
+pl AS (SELECT product_name, MIN(wh_id) AS wh_product_id FROM dp GROUP BY 1),
+pmap AS (SELECT p.product_id, p.product_name, pl.wh_product_id
+         FROM src_products p JOIN pl ON p.product_name = pl.product_name),
+dc AS (SELECT row_number() OVER (ORDER BY customer_id) AS wh_id, email FROM src_customers),
+cl AS (SELECT email, MIN(wh_id) AS wh_customer_id FROM dc GROUP BY 1),
+cmap AS (SELECT c.customer_id, c.email, cl.wh_customer_id
+         FROM src_customers c JOIN cl ON c.email = cl.email),
+fo AS (SELECT o.order_id, cmap.wh_customer_id AS customer_id, pmap.wh_product_id AS product_id,
+              cmap.email, pmap.product_name, o.order_date, o.total_amount
+       FROM (SELECT DISTINCT * FROM src_orders) o
+       JOIN cmap ON o.customer_id = cmap.customer_id
+       JOIN pmap ON o.product_id = pmap.product_id),
+fs AS (SELECT s.shipment_id, s.order_id, s.shipment_date, s.status
+       FROM (SELECT DISTINCT * FROM src_shipments) s
+       WHERE s.shipment_date IS NOT NULL AND s.order_id IN (SELECT order_id FROM fo)),
+fi AS (SELECT i.inventory_id, pmap.wh_product_id AS product_id, pmap.product_name, i.quantity,
+              i.location
+       FROM src_inventory i JOIN pmap ON i.product_id = pmap.product_id),
+dd AS (SELECT order_date AS date FROM src_orders
+       UNION SELECT shipment_date FROM src_shipments WHERE shipment_date IS NOT NULL)
+"""
+
+SYNC_DIM_CATEGORY_SQL = """
+SELECT row_number() OVER (ORDER BY category_id) AS category_id, category_name, category_description
+FROM src_categories
+"""
+
+SYNC_DIM_SUPPLIER_SQL = """
+SELECT row_number() OVER (ORDER BY supplier_id) AS supplier_id, supplier_name, contact_info, country
+FROM src_suppliers
+"""
+
+SYNC_DIM_CUSTOMER_SQL = """
+SELECT row_number() OVER (ORDER BY customer_id) AS customer_id, first_name, last_name, email,
+       phone, address
+FROM src_customers
+"""
+
+SYNC_DIM_EMPLOYEE_SQL = """
+SELECT row_number() OVER (ORDER BY employee_id) AS employee_id, first_name, last_name, role,
+       contact_info
+FROM src_employees
+"""
+
+SYNC_DIM_PRODUCT_SQL = f"""
+WITH {_SYNC_MAPS_SQL}
+SELECT dp.wh_id AS product_scd_id, dp.wh_id AS product_id, c.category_name, s.supplier_name,
+       dp.product_name, dp.product_description, dp.price,
+       TIMESTAMP '2024-12-31 00:00:00' AS start_date, TIMESTAMP '9999-12-31 00:00:00' AS end_date,
+       TRUE AS current_flag
+FROM dp JOIN src_categories c ON dp.category_id = c.category_id
+        JOIN src_suppliers s ON dp.supplier_id = s.supplier_id
+"""
+
+SYNC_FACT_ORDERS_SQL = f"""
+WITH {_SYNC_MAPS_SQL}
+SELECT order_id, customer_id, product_id, email, product_name, order_date, total_amount FROM fo
+"""
+
+SYNC_FACT_SHIPMENTS_SQL = f"WITH {_SYNC_MAPS_SQL} SELECT * FROM fs"
+
+SYNC_FACT_INVENTORY_SQL = f"WITH {_SYNC_MAPS_SQL} SELECT * FROM fi"
+
+SYNC_WAREHOUSE_SQL = f"""
+WITH {_SYNC_MAPS_SQL}
+SELECT 'dim_category' AS table_name, (SELECT COUNT(*) FROM src_categories) AS rows_added
+UNION ALL SELECT 'dim_supplier', (SELECT COUNT(*) FROM src_suppliers)
+UNION ALL SELECT 'dim_product', (SELECT COUNT(*) FROM dp)
+UNION ALL SELECT 'dim_customer', (SELECT COUNT(*) FROM src_customers)
+UNION ALL SELECT 'dim_employee', (SELECT COUNT(*) FROM src_employees)
+UNION ALL SELECT 'dim_date', (SELECT COUNT(*) FROM dd WHERE date IS NOT NULL)
+UNION ALL SELECT 'fact_orders', (SELECT COUNT(*) FROM fo)
+UNION ALL SELECT 'fact_shipments', (SELECT COUNT(*) FROM fs)
+UNION ALL SELECT 'fact_inventory', (SELECT COUNT(*) FROM fi)
+"""
+
+RECONCILE_SOURCE_TO_WAREHOUSE_SQL = f"""
+WITH {_SYNC_MAPS_SQL}
+SELECT 'fact_orders' AS table_name, (SELECT COUNT(*) FROM src_orders) AS source_rows,
+       (SELECT COUNT(DISTINCT order_id) FROM src_orders) AS distinct_ids,
+       (SELECT COUNT(*) FROM fo) AS loaded_rows,
+       (SELECT COUNT(DISTINCT order_id) FROM src_orders) - (SELECT COUNT(*) FROM fo) AS unresolved_rows
+UNION ALL
+SELECT 'fact_shipments', (SELECT COUNT(*) FROM src_shipments),
+       (SELECT COUNT(DISTINCT shipment_id) FROM src_shipments), (SELECT COUNT(*) FROM fs),
+       (SELECT COUNT(DISTINCT shipment_id) FROM src_shipments) - (SELECT COUNT(*) FROM fs)
+UNION ALL
+SELECT 'fact_inventory', (SELECT COUNT(*) FROM src_inventory),
+       (SELECT COUNT(DISTINCT inventory_id) FROM src_inventory), (SELECT COUNT(*) FROM fi),
+       (SELECT COUNT(DISTINCT inventory_id) FROM src_inventory) - (SELECT COUNT(*) FROM fi)
+"""
+
+REMAP_SOURCE_KEYS_SQL = f"""
+WITH {_SYNC_MAPS_SQL}
+SELECT 'category' AS entity, category_id AS source_id, category_name AS business_key,
+       category_name IS NOT NULL AS resolved FROM src_categories
+UNION ALL
+SELECT 'supplier', supplier_id, supplier_name, supplier_name IS NOT NULL FROM src_suppliers
+UNION ALL
+SELECT 'product', p.product_id, p.product_name, p.product_name IN (SELECT product_name FROM dp)
+FROM src_products p
+UNION ALL
+SELECT 'customer', customer_id, email, email IS NOT NULL FROM src_customers
+"""
+
+WRITE_PARTITIONED_FACT_ORDERS_SQL = f"""
+WITH {_SYNC_MAPS_SQL}
+SELECT CAST(year(order_date) AS INT) AS year, CAST(month(order_date) AS INT) AS month,
+       COUNT(*) AS rows, CAST(SUM(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM fo GROUP BY 1, 2
+"""
