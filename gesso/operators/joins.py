@@ -63,32 +63,29 @@ def random_pick(df: DataFrame, seed: int, n: int = 1,
             .limit(n).drop("__pick"))
 
 
-def attach_all(left: DataFrame, right: DataFrame,
-               limit: int = BROADCAST_ROW_LIMIT, salt_buckets: int = 64) -> DataFrame:
-    """Pair every left row with every right row, for a right side of a few rows.
-
-    The right side is counted first. Up to ``limit`` rows it is broadcast;
-    beyond that its rows are spread over ``salt_buckets`` and each left row is
-    copied once per bucket, so no single task holds all pairs.
-    """
-    size = right.count()
-    if size <= limit:
-        return left.crossJoin(F.broadcast(right))
-    salted_right = right.withColumn("__salt", F.pmod(F.xxhash64(*right.columns), F.lit(salt_buckets)))
-    salted_left = left.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_left.join(salted_right, "__salt").drop("__salt")
-
-
-def attach_picked(left: DataFrame, table: DataFrame, key: str, seed: int) -> DataFrame:
+def attach_picked(left: DataFrame, table: DataFrame, key: str, seed: int,
+                  limit: int = BROADCAST_ROW_LIMIT, salt_buckets: int = 64) -> DataFrame:
     """Join every left row to all ``table`` rows sharing one randomly picked key value.
 
-    The value is drawn once for the whole statement, so every left row gets
-    the same one; every table row bearing it joins, which multiplies left rows
-    when the key repeats.
+    The value is drawn once for the whole statement (an uncorrelated scalar
+    subquery, evaluated once), so every left row gets the same one; every
+    table row bearing it joins, which multiplies left rows when the key
+    repeats. All left rows carry the same key, so the matching table rows are
+    counted and, up to ``limit`` rows, broadcast to a hash join that never
+    shuffles the left side; beyond that both sides are salted over
+    ``salt_buckets`` so no single task receives every pair.
     """
-    picked = random_pick(table, seed).select(F.col(key).alias("__picked"))
-    chosen = table.join(F.broadcast(picked), F.col(key) == F.col("__picked"), "left_semi")
-    return attach_all(left, chosen)
+    picked = random_pick(table, seed).select(key)
+    chosen = table.join(F.broadcast(picked.withColumnRenamed(key, "__picked")),
+                        F.col(key) == F.col("__picked"), "left_semi")
+    marked = left.withColumn("__pick", picked.scalar())
+    if chosen.count() <= limit:
+        return marked.join(F.broadcast(chosen), marked["__pick"] == chosen[key]).drop("__pick")
+    salted_chosen = chosen.withColumn("__salt", F.pmod(F.xxhash64(*chosen.columns), F.lit(salt_buckets)))
+    salted_left = marked.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return (salted_left.join(salted_chosen, (salted_left["__pick"] == salted_chosen[key])
+                             & (salted_left["__salt"] == salted_chosen["__salt"]))
+            .drop("__pick", "__salt"))
 
 
 def assign_random(left: DataFrame, table: DataFrame, dense_key: str, seed: int,

@@ -85,23 +85,25 @@ def orders_at_historical_price(orders: DataFrame, versions: DataFrame) -> DataFr
     """Each order with the list price its product had on the order date.
 
     The version holding the order date at midnight applies; an order dated
-    before the first version takes the first. Versions are joined on the
-    product id (adaptive execution splits a hot product's partition) and the
-    interval test is a filter on the joined pairs, which stay few per order
-    because a product's versions never overlap.
+    before the first version takes the first. Orders are placed at midnight,
+    so the price that applies is the one in force when the order's day
+    begins. That price is found once per (product, day) with orders, by
+    joining those few keys with the product's versions, and the orders then
+    equi-join on (product, day): no order is paired with every version of its
+    product, and a product holding many orders spreads over its days.
     """
-    firsts = versions.groupBy("product_id").agg(F.min("start_date").alias("__first"))
-    spans = (versions.join(firsts, "product_id")
-             .select("product_id", "price",
-                     F.when(F.col("start_date") == F.col("__first"),
-                            F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
-                     .otherwise(F.col("start_date")).alias("__from"),
-                     F.col("end_date").alias("__to")))
-    at = F.col("order_date").cast("timestamp_ntz")
-    return (orders.distinct().join(spans, "product_id")
-            .where((F.col("__from") <= at) & (at < F.col("__to")))
-            .select("order_id", "product_id", "order_date", F.col("price").alias("list_price"),
-                    "total_amount"))
+    placed = orders.distinct().withColumn("__day", F.col("order_date").cast("timestamp_ntz"))
+    days = placed.select("product_id", "__day").distinct()
+    firsts = versions.groupBy("product_id").agg(
+        F.min_by("price", "start_date").alias("__first_price"))
+    opening = (days.join(versions.select("product_id", "start_date", "price"), "product_id")
+               .where(F.col("start_date") <= F.col("__day"))
+               .groupBy("product_id", "__day")
+               .agg(F.max_by("price", "start_date").alias("__price")))
+    return (placed.join(firsts, "product_id")
+            .join(opening, ["product_id", "__day"], "left")
+            .select("order_id", "product_id", "order_date",
+                    F.coalesce("__price", "__first_price").alias("list_price"), "total_amount"))
 
 
 def orders_at_historical_price_job(spark: SparkSession, source_dir: str) -> DataFrame:
