@@ -8,6 +8,9 @@ per changed row, the rules run over all changes at once: per business key,
 in time order, each change is compared with the one before (``lag``); a
 running sum of the "opens a version" flags numbers the versions, each version
 takes its first instant and its last values, and ``lead`` gives its end.
+Those per-key scans are split by day, with small per-(key, day) tables
+carrying values across day boundaries, so one key with a long history does
+not become one task.
 """
 
 from __future__ import annotations
@@ -97,21 +100,15 @@ def apply_changes(versions: DataFrame, changes: DataFrame, key: str, version_key
                      .select(key, *tracked, "__t", F.lit(1).alias("__kind"), "__seq"))
     events = base_events.unionByName(change_events)
 
-    order = Window.partitionBy(key).orderBy("__t", "__kind", "__seq")
-    pairs = [(F.lag(c).over(order), F.col(c)) for c in tracked]
-    opens = (F.col("__kind") == 0) | tracked_change(pairs, null_safe=null_safe)
-    numbered = (events.withColumn("__opens", opens.cast("int"))
-                .withColumn("__version", F.sum("__opens").over(
-                    order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    numbered = _number_versions(events, key, tracked, null_safe)
 
     # A version starts at its first event and holds the values of its last.
     last = F.max(F.struct("__t", "__kind", "__seq", *tracked))
     grouped = numbered.groupBy(key, "__version").agg(F.min("__t").alias(START),
                                                      last.alias("__last"))
-    by_start = Window.partitionBy(key).orderBy(START)
-    rebuilt = (grouped.select(key, "__version", START,
-                              *[F.col(f"__last.{c}").alias(c) for c in tracked])
-               .withColumn("__next", F.lead(START).over(by_start)))
+    rebuilt = _with_next_start(
+        grouped.select(key, "__version", START, *[F.col(f"__last.{c}").alias(c) for c in tracked]),
+        key)
 
     base = current.select(key, version_key, END, *other).withColumnRenamed(END, "__base_end")
     merged = (rebuilt.join(base, key)
@@ -133,6 +130,50 @@ def apply_changes(versions: DataFrame, changes: DataFrame, key: str, version_key
             .unionByName(fresh.select(*cols)))
 
 
+def _number_versions(events: DataFrame, key: str, tracked: Sequence[str],
+                     null_safe: bool) -> DataFrame:
+    """Flag events that open a version and number versions per key.
+
+    Events are split by (key, day) so that a key with a long history is not
+    one task: each day's events are compared with their predecessor inside
+    the day, the first event of a day with the last event of the key's
+    previous day (from a one-row-per-day table), and version numbers are the
+    opens of earlier days plus the running count inside the day.
+    """
+    day = events.withColumn("__b", F.date_trunc("day", "__t"))
+    in_day = Window.partitionBy(key, "__b").orderBy("__t", "__kind", "__seq")
+    by_day = Window.partitionBy(key).orderBy("__b")
+    last_of_day = (day.groupBy(key, "__b")
+                   .agg(F.max(F.struct("__t", "__kind", "__seq", *tracked)).alias("__last")))
+    previous = last_of_day.select(key, "__b", F.lag("__last").over(by_day).alias("__prev"))
+    marked = (day.withColumn("__pos", F.row_number().over(in_day))
+              .withColumns({f"__lag_{c}": F.lag(c).over(in_day) for c in tracked})
+              .join(previous, [key, "__b"]))
+    pairs = [(F.when(F.col("__pos") == 1, F.col(f"__prev.{c}")).otherwise(F.col(f"__lag_{c}")),
+              F.col(c)) for c in tracked]
+    opens = (F.col("__kind") == 0) | tracked_change(pairs, null_safe=null_safe)
+    flagged = marked.withColumn("__opens", opens.cast("int"))
+    earlier = (flagged.groupBy(key, "__b").agg(F.sum("__opens").alias("__n"))
+               .select(key, "__b", F.coalesce(F.sum("__n").over(
+                   by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before")))
+    running = F.sum("__opens").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (flagged.join(earlier, [key, "__b"])
+            .withColumn("__version", F.col("__before") + running))
+
+
+def _with_next_start(versions: DataFrame, key: str) -> DataFrame:
+    """Add ``__next``: the start of the key's next version, found per start day."""
+    day = versions.withColumn("__sb", F.date_trunc("day", START))
+    in_day = Window.partitionBy(key, "__sb").orderBy(START)
+    firsts = day.groupBy(key, "__sb").agg(F.min(START).alias("__first"))
+    following = firsts.select(key, "__sb", F.lead("__first").over(
+        Window.partitionBy(key).orderBy("__sb")).alias("__next_day"))
+    return (day.withColumn("__next_in_day", F.lead(START).over(in_day))
+            .join(following, [key, "__sb"])
+            .withColumn("__next", F.coalesce("__next_in_day", "__next_day"))
+            .drop("__sb", "__next_in_day", "__next_day"))
+
+
 def update_versions(versions: DataFrame, condition: Column, assignments: Mapping[str, Column],
                     at: str, key: str, version_key: str, tracked: Sequence[str],
                     null_safe: bool = False) -> DataFrame:
