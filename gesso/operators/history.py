@@ -213,10 +213,20 @@ def as_of(versions: DataFrame, at: str) -> DataFrame:
 
 
 def interval_audit(versions: DataFrame, key: str) -> DataFrame:
-    """Per key: versions, current versions, gaps, overlaps and inverted intervals."""
-    w = Window.partitionBy(key).orderBy(START, END)
-    prev_end = F.lag(END).over(w)
-    marked = versions.select(
+    """Per key: versions, current versions, gaps, overlaps and inverted intervals.
+
+    Versions are compared with their predecessor in start order; the scan is
+    split by (key, start day) with the previous day's last version taken
+    from a one-row-per-day table, so a key with many versions is not one task.
+    """
+    day = versions.select(key, START, END, CURRENT).withColumn("__sb", F.date_trunc("day", START))
+    in_day = Window.partitionBy(key, "__sb").orderBy(START, END)
+    last_of_day = day.groupBy(key, "__sb").agg(F.max(F.struct(START, END)).alias("__last"))
+    previous = last_of_day.select(key, "__sb", F.lag("__last").over(
+        Window.partitionBy(key).orderBy("__sb")).alias("__prev"))
+    prev_end = F.when(F.row_number().over(in_day) == 1, F.col(f"__prev.{END}")).otherwise(
+        F.lag(END).over(in_day))
+    marked = day.join(previous, [key, "__sb"]).select(
         key, CURRENT,
         (F.col(START) > prev_end).alias("__gap"),
         (F.col(START) < prev_end).alias("__overlap"),

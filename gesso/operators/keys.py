@@ -59,9 +59,3 @@ def dense_keys(df: DataFrame, key: str, order_by: Sequence[Column | str] | None
             .withColumn(key, (start_col + F.col("__key_off") + F.col(_POS) + 1).cast("bigint"))
             .drop(_PID, _POS, "__key_off")
             .select(key, *df.columns))
-
-
-def max_key(df: DataFrame, key: str) -> Column:
-    """The largest key of ``df`` as a scalar subquery column (0 when empty)."""
-    value = df.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).first()["m"]
-    return F.lit(int(value))

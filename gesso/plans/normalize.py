@@ -12,7 +12,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gesso import schema
 from gesso.operators.checks import require_clean, table_report

@@ -10,12 +10,11 @@ way leaves no trace and can simply be repeated.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gesso.schema import TableSpec
 
@@ -25,11 +24,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Read several tables of one source folder."""
-    return {n: read_table(spark, root, n) for n in names}
-
-
 def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` for each table, repeats counted, in one action."""
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

@@ -11,7 +11,6 @@ replayed batch replaces its own earlier attempt.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gesso.plans import validate
