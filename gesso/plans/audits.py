@@ -363,3 +363,36 @@ JOIN src_products p ON p.product_name = n.product_name GROUP BY 1
 READ_SOURCE_TABLE_PARALLEL_SQL = """
 SELECT order_id, customer_id, product_id, order_date, total_amount FROM src_orders
 """
+
+
+# ------------------------------------------------------- late-keyed orders
+def late_keyed_orders(orders: DataFrame, block: int = 1000, days: int = 60) -> DataFrame:
+    """Orders dated well before the orders keyed around them, per month of keying.
+
+    Ids are issued in keying order, so a block of ``block`` consecutive ids
+    was keyed at about the same time; its median order date stands for the
+    keying date. An order more than ``days`` days older than its block's
+    median was keyed late. Blocks are aggregated with a bounded-error
+    quantile and joined back, so no global ordering of orders is needed.
+    Output: keyed_month (month of the block median), orders, late_orders,
+    late_share and max_days_late.
+    """
+    distinct = orders.select("order_id", "order_date").distinct().withColumn(
+        "__block", F.floor(F.col("order_id") / block))
+    medians = distinct.groupBy("__block").agg(
+        F.percentile_approx(F.col("order_date").cast("timestamp").cast("long"), 0.5, 1000)
+        .alias("__median_s"))
+    dated = (distinct.join(medians, "__block")
+             .withColumn("__keyed", F.to_date(F.timestamp_seconds("__median_s")))
+             .withColumn("__late_by", F.datediff("__keyed", "order_date")))
+    return (dated.groupBy(F.trunc("__keyed", "month").alias("keyed_month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if(F.col("__late_by") > days).alias("late_orders"),
+                 F.max(F.when(F.col("__late_by") > days, F.col("__late_by"))).alias("max_days_late"))
+            .withColumn("late_share", F.col("late_orders") / F.col("orders"))
+            .select("keyed_month", "orders", "late_orders", "late_share", "max_days_late"))
+
+
+def late_keyed_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-keyed orders of the orders extract, per month of keying."""
+    return late_keyed_orders(read_table(spark, source_dir, "src_orders"))

@@ -192,3 +192,23 @@ def test_delay_model_is_calibrated_on_held_out_orders(spark, sf_mid):
     assert rmse <= 1.01 * base
     bias = scored.agg(F.avg(F.col("predicted_delay_days") - F.col("delay_days"))).first()[0]
     assert abs(bias) < 0.5
+
+
+def test_late_keyed_orders_match_block_medians(spark, sf_small):
+    import datetime as dt
+    orders = _orders(spark, sf_small)
+    got = audits.late_keyed_orders(orders).collect()
+    rows = {(r.order_id, r.order_date) for r in orders.select("order_id", "order_date").collect()}
+    blocks = defaultdict(list)
+    for oid, d in rows:
+        blocks[oid // 1000].append((oid, d))
+    late = Counter()
+    total = Counter()
+    for members in blocks.values():
+        dates = sorted(d for _, d in members)
+        median = dates[math.ceil(0.5 * len(dates)) - 1]
+        month = dt.date(median.year, median.month, 1)
+        total[month] += len(members)
+        late[month] += sum(1 for _, d in members if (median - d).days > 60)
+    assert {r.keyed_month: (r.orders, r.late_orders) for r in got} == {
+        m: (total[m], late[m]) for m in total}
