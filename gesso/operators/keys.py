@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gesso.session import default_parallelism, shared_dir
+from gesso.session import shared_dir
 
 _PID = "__key_pid"
 _POS = "__key_pos"
@@ -40,9 +40,11 @@ def dense_keys(df: DataFrame, key: str, order_by: Sequence[Column | str] | None
     spark = df.sparkSession
     shared_dir(spark)
     order = _order_columns(df, order_by)
-    n = partitions or default_parallelism(spark)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .checkpoint(eager=True))
+    # Without an explicit count adaptive execution may merge neighbouring
+    # ranges of a small input; merged ranges stay contiguous and are sorted.
+    ranged = (df.repartitionByRange(partitions, *order) if partitions
+              else df.repartitionByRange(*order))
+    ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     # monotonically_increasing_id = partition index << 33 | position in partition.
     tagged = (ranged.withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()

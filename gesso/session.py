@@ -75,7 +75,3 @@ def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one run's written tables."""
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def default_parallelism(spark: SparkSession) -> int:
-    """Partitions to use for range-partitioned work."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
