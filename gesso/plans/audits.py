@@ -322,17 +322,17 @@ def _texts_sql(*columns: str) -> str:
 
 
 PARSE_FEED_QUANTITIES_SQL = f"""
-SELECT raw_text, {validate._sql_int('raw_text')} AS quantity
+SELECT raw_text, {validate.sql_int('raw_text')} AS quantity
 FROM ({_texts_sql('product_stock_quantity', 'inventory_quantity')})
 """
 
 PARSE_FEED_MONEY_SQL = f"""
-SELECT raw_text, {validate._sql_money('raw_text')} AS amount
+SELECT raw_text, {validate.sql_money('raw_text')} AS amount
 FROM ({_texts_sql('product_price', 'order_total_amount')})
 """
 
 PARSE_FEED_DATES_SQL = f"""
-SELECT raw_text, {validate._sql_date('raw_text')} AS parsed
+SELECT raw_text, {validate.sql_date('raw_text')} AS parsed
 FROM ({_texts_sql('order_date', 'shipment_date')})
 """
 

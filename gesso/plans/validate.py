@@ -99,37 +99,42 @@ def typed_catalog(staged: DataFrame) -> DataFrame:
 # ------------------------------------------------------- reference SQL
 # DuckDB forms of the rules above, over the staged feeds registered as views
 # ``catalog_feed`` and ``people_feed``; tests compare them with the Spark rules.
-def _sql_trim(x: str) -> str:
+def sql_trim(x: str) -> str:
+    """DuckDB: the value without surrounding white space."""
     return rf"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
 
 
-def _sql_blank(x: str) -> str:
-    return f"({x} IS NULL OR {_sql_trim(x)} = '')"
+def sql_blank(x: str) -> str:
+    """DuckDB: null, empty or only white space."""
+    return f"({x} IS NULL OR {sql_trim(x)} = '')"
 
 
-def _sql_money(x: str) -> str:
-    t = _sql_trim(x)
+def sql_money(x: str) -> str:
+    """DuckDB: the two-decimal amount of a money text, or null."""
+    t = sql_trim(x)
     return (rf"(CASE WHEN regexp_full_match({t}, '-?[0-9]+(\.[0-9]+)?') "
             f"THEN TRY_CAST({t} AS DECIMAL(10,2)) END)")
 
 
-def _sql_int(x: str) -> str:
-    t = _sql_trim(x)
+def sql_int(x: str) -> str:
+    """DuckDB: the 32-bit integer of a text, or null."""
+    t = sql_trim(x)
     return f"(CASE WHEN regexp_full_match({t}, '-?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END)"
 
 
-def _sql_date(x: str) -> str:
-    t = _sql_trim(x)
+def sql_date(x: str) -> str:
+    """DuckDB: the month-first date of a text, or null."""
+    t = sql_trim(x)
     return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
             f"THEN CAST(TRY_STRPTIME({t}, '%m/%d/%Y') AS DATE) END)")
 
 
 CATALOG_REASON_SQL = (
-    "CASE WHEN " + " OR ".join(_sql_blank(c) for c in CATALOG_REQUIRED) + " THEN 'missing_value'"
-    " WHEN " + " OR ".join(f"{_sql_money(c)} IS NULL" for c in CATALOG_MONEY) + " THEN 'bad_money'"
-    " WHEN " + " OR ".join(f"{_sql_int(c)} IS NULL" for c in CATALOG_INTEGER) + " THEN 'bad_integer'"
-    f" WHEN {_sql_date('order_date')} IS NULL OR (NOT {_sql_blank('shipment_date')}"
-    f" AND {_sql_date('shipment_date')} IS NULL) THEN 'bad_date' END")
+    "CASE WHEN " + " OR ".join(sql_blank(c) for c in CATALOG_REQUIRED) + " THEN 'missing_value'"
+    " WHEN " + " OR ".join(f"{sql_money(c)} IS NULL" for c in CATALOG_MONEY) + " THEN 'bad_money'"
+    " WHEN " + " OR ".join(f"{sql_int(c)} IS NULL" for c in CATALOG_INTEGER) + " THEN 'bad_integer'"
+    f" WHEN {sql_date('order_date')} IS NULL OR (NOT {sql_blank('shipment_date')}"
+    f" AND {sql_date('shipment_date')} IS NULL) THEN 'bad_date' END")
 
 QUARANTINE_CATALOG_ROWS_SQL = f"""
 SELECT source_file, line_no, reason FROM (
@@ -137,7 +142,7 @@ SELECT source_file, line_no, reason FROM (
 WHERE reason IS NOT NULL
 """
 
-PEOPLE_MISSING_SQL = ("CASE " + " ".join(f"WHEN {_sql_blank(c)} THEN '{c}'" for c in PEOPLE_REQUIRED)
+PEOPLE_MISSING_SQL = ("CASE " + " ".join(f"WHEN {sql_blank(c)} THEN '{c}'" for c in PEOPLE_REQUIRED)
                       + " END")
 
 QUARANTINE_PEOPLE_ROWS_SQL = f"""
@@ -151,11 +156,11 @@ VALID_PEOPLE_SQL = f"SELECT * FROM (SELECT DISTINCT * FROM people_feed) WHERE ({
 TYPED_CATALOG_SQL = f"""
 SELECT source_file, line_no, substring(category_name, 1, 64) AS category_name,
        category_description, substring(product_name, 1, 64) AS product_name,
-       product_description, {_sql_money('product_price')} AS price,
-       {_sql_int('product_stock_quantity')} AS stock_quantity,
-       {_sql_int('inventory_quantity')} AS inventory_quantity,
-       substring(inventory_location, 1, 64) AS location, {_sql_date('order_date')} AS order_date,
-       {_sql_money('order_total_amount')} AS total_amount,
-       {_sql_date('shipment_date')} AS shipment_date, substring(shipment_status, 1, 32) AS status
+       product_description, {sql_money('product_price')} AS price,
+       {sql_int('product_stock_quantity')} AS stock_quantity,
+       {sql_int('inventory_quantity')} AS inventory_quantity,
+       substring(inventory_location, 1, 64) AS location, {sql_date('order_date')} AS order_date,
+       {sql_money('order_total_amount')} AS total_amount,
+       {sql_date('shipment_date')} AS shipment_date, substring(shipment_status, 1, 32) AS status
 FROM (SELECT DISTINCT * FROM catalog_feed) WHERE ({CATALOG_REASON_SQL}) IS NULL
 """

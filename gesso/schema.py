@@ -64,10 +64,8 @@ class TableSpec:
         raise KeyError(f"{self.name} has no column {name}")
 
     def struct(self) -> T.StructType:
-        return T.StructType([
-            T.StructField(c.name, T._parse_datatype_string(c.dtype), True)
-            for c in self.columns
-        ])
+        """The Spark schema (every field nullable; rules are checked, not enforced)."""
+        return T.StructType.fromDDL(self.ddl())
 
     def ddl(self) -> str:
         return ", ".join(f"{c.name} {c.dtype}" for c in self.columns)
@@ -158,7 +156,7 @@ DIM_CUSTOMER = TableSpec("dim_customer", CUSTOMERS.columns, ("customer_id",))
 DIM_EMPLOYEE = TableSpec("dim_employee", EMPLOYEES.columns, ("employee_id",))
 DIM_DATE = TableSpec(
     "dim_date",
-    (_id("date_id"), Col("date", "date", nullable=False), Col("day", "int"), Col("month", "int"),
+    (_id("date_id"), Col("date", "date"), Col("day", "int"), Col("month", "int"),
      Col("year", "int"), Col("quarter", "int"), Col("week_of_year", "int")),
     ("date_id",),
 )

@@ -1,10 +1,10 @@
 """Price changes applied to the versioned product dimension as they arrive.
 
 Changes may arrive late (dated inside an already closed interval), twice, and
-in any batch sizes. Each micro-batch appends its rows to a change log and
-rebuilds, from the start state and every logged change, the history of the
-products whose names the batch touches; the other products' versions carry
-over. The result is written as a new committed snapshot per batch, so the
+in any batch sizes. Each micro-batch appends its rows to a change log
+(partitioned by a hash of the product name) and rebuilds, from the start
+state and every logged change of those names, the history of the products
+whose names the batch touches; the other products' versions carry over. The result is written as a new committed snapshot per batch, so the
 dimension is never changed in place and a replayed batch rewrites the same
 snapshot. Once all changes have arrived the dimension equals the batch
 history over the whole log.
@@ -20,10 +20,13 @@ from gesso import schema
 from gesso.plans.product_history import HISTORY_START, apply_price_changes, open_product_versions
 from gesso.schema import Col, TableSpec
 from gesso.sources.tables import CommittedStore
-from gesso.streaming.common import read_folder, start, write_batch
+from gesso.streaming.common import read_folder, start
 
 CHANGES_SCHEMA = ("change_id bigint, product_name string, price decimal(10,2), "
                   "product_description string, changed_at timestamp_ntz")
+# The change log is partitioned by a hash of the product name, so a batch
+# reads back only the part of the log its names fall in.
+LOG_BUCKETS = 256
 VERSIONS = TableSpec(
     "dim_product",
     (Col("product_scd_id", "bigint"), Col("product_id", "bigint"), Col("category_id", "bigint"),
@@ -52,9 +55,14 @@ class PriceHistoryStream:
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         log_dir = f"{self.state_dir}/changes"
-        write_batch(batch, log_dir, batch_id)
-        log = (self.spark.read.schema(CHANGES_SCHEMA + ", batch bigint").parquet(log_dir)
-               .where(F.col("batch") <= batch_id).drop("batch"))
+        bucket = F.pmod(F.xxhash64("product_name"), F.lit(LOG_BUCKETS)).cast("int")
+        (batch.withColumn("bucket", bucket).write.partitionBy("bucket").mode("overwrite")
+         .parquet(f"{log_dir}/batch={batch_id}"))
+        # At most LOG_BUCKETS values reach the driver.
+        touched = [r["bucket"] for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+        log = (self.spark.read.schema(CHANGES_SCHEMA + ", batch bigint, bucket int").parquet(log_dir)
+               .where((F.col("batch") <= batch_id) & F.col("bucket").isin(touched))
+               .drop("batch", "bucket"))
         names = batch.select("product_name").distinct()
         previous = self.current()
         top = previous.agg(F.coalesce(F.max("product_scd_id"), F.lit(0)).alias("m")).first()["m"]
