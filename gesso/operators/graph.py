@@ -2,10 +2,11 @@
 
 Records and tokens form a bipartite graph. Every record starts labelled with
 its own id; each round, a token takes the smallest label of its records and a
-record the smallest label of its tokens, until no label changes. Each round is
-two partially aggregated shuffles, so a token shared by a third of all records
-is combined per partition before it reaches one task, and each round is
-checkpointed to the shared folder to keep the lineage short.
+record the smallest label of its tokens, and then every record takes its
+label's own label (a shortcut that halves long chains), until no label
+changes. The aggregations combine per partition before the shuffle, so a
+token shared by a third of all records does not reach one task whole, and
+each round is checkpointed to the shared folder to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -31,9 +32,14 @@ def connected_components(links: DataFrame, node: str, token: str,
     for _ in range(max_rounds):
         token_label = (edges.join(labels, "n").groupBy("t").agg(F.min("label").alias("tl")))
         proposed = (edges.join(token_label, "t").groupBy("n").agg(F.min("tl").alias("nl")))
-        updated = (labels.join(proposed, "n", "left")
-                   .select("n", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                           (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("moved"))
+        hooked = (labels.join(proposed, "n", "left")
+                  .select("n", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("nl", "label")).alias("label")))
+        # Shortcut: a node whose label names another node takes that node's label.
+        parents = hooked.select(F.col("n").alias("p"), F.col("label").alias("pl"))
+        updated = (hooked.join(parents, hooked["label"] == parents["p"], "left")
+                   .select("n", F.least("label", F.coalesce("pl", "label")).alias("label"), "old")
+                   .withColumn("moved", F.col("label") < F.col("old")).drop("old")
                    .checkpoint(eager=True))
         changed = updated.where("moved").limit(1).count()
         labels = updated.drop("moved")

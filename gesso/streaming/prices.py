@@ -4,14 +4,16 @@ Changes may arrive late (dated inside an already closed interval), twice, and
 in any batch sizes. Each micro-batch appends its rows to a change log
 (partitioned by a hash of the product name) and rebuilds, from the start
 state and every logged change of those names, the history of the products
-whose names the batch touches; the other products' versions carry over. The result is written as a new committed snapshot per batch, so the
-dimension is never changed in place and a replayed batch rewrites the same
-snapshot. Once all changes have arrived the dimension equals the batch
-history over the whole log.
+whose names the batch touches; the other products' versions carry over.
+The rewritten name buckets are written as a new committed run per batch, so
+the dimension is never changed in place, a batch rewrites only the buckets
+it touches, and a replayed batch rewrites the same run. Once all changes
+have arrived the dimension equals the batch history over the whole log.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from gesso import schema
 from gesso.plans.product_history import HISTORY_START, apply_price_changes, open_product_versions
 from gesso.schema import Col, TableSpec
-from gesso.sources.tables import CommittedStore
 from gesso.streaming.common import read_folder, start
 
 CHANGES_SCHEMA = ("change_id bigint, product_name string, price decimal(10,2), "
@@ -39,39 +40,90 @@ VERSIONS = TableSpec(
 
 
 class PriceHistoryStream:
-    """State folder layout: ``changes/`` (the log) and committed ``dim_product`` snapshots."""
+    """Applies streamed price changes; state lives in ``state_dir``.
+
+    ``changes/batch=<id>/bucket=<b>`` holds the change log and
+    ``dim/run=<id>/bucket=<b>`` the versions of the name buckets batch ``id``
+    rewrote, made visible by a commit record in ``_commits`` written after
+    the data. A bucket's current versions are those of the latest committed
+    run that wrote it, or the start state if none did; a batch reads and
+    rewrites only the buckets its names fall in.
+    """
 
     def __init__(self, spark: SparkSession, products: DataFrame, state_dir: str,
                  as_of: str = HISTORY_START):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.store = CommittedStore(spark, self.state_dir)
-        self.initial = open_product_versions(products, as_of)
+        self.initial = (open_product_versions(products, as_of).select(*VERSIONS.names)
+                        .withColumn("bucket", _bucket()))
+        self._commits: list[tuple[int, int, int]] | None = None
+
+    # ---------------------------------------------------------- commits
+    def commits(self) -> list[tuple[int, int, int]]:
+        """(run, bucket, largest version key so far) of every committed bucket write."""
+        if self._commits is None:
+            try:
+                rows = self.spark.read.parquet(f"{self.state_dir}/_commits").collect()
+                self._commits = [(r["run"], r["bucket"], r["top"]) for r in rows]
+            except AnalysisException:
+                self._commits = []
+        return self._commits
+
+    def _latest_runs(self, buckets: list[int] | None = None) -> dict[int, int]:
+        latest: dict[int, int] = {}
+        for run, bucket, _ in self.commits():
+            if (buckets is None or bucket in buckets) and run >= latest.get(bucket, -1):
+                latest[bucket] = run
+        return latest
 
-    def current(self) -> DataFrame:
-        """The latest committed dimension snapshot (the start state before any batch)."""
-        latest = self.store.read_latest(VERSIONS)
-        return self.initial.select(*VERSIONS.names) if latest is None else latest
+    def _top(self) -> int:
+        tops = [top for _, _, top in self.commits()]
+        if tops:
+            return max(tops)
+        return int(self.initial.agg(F.coalesce(F.max("product_scd_id"), F.lit(0))).first()[0])
+
+    # ---------------------------------------------------------- versions
+    def current(self, buckets: list[int] | None = None) -> DataFrame:
+        """Current versions (with their bucket) of ``buckets``, or of all buckets."""
+        latest = self._latest_runs(buckets)
+        fresh = self.initial.where(~F.col("bucket").isin(list(latest)))
+        if buckets is not None:
+            fresh = fresh.where(F.col("bucket").isin(buckets))
+        if not latest:
+            return fresh
+        paths = [f"{self.state_dir}/dim/run={run}/bucket={b}" for b, run in latest.items()]
+        written = (self.spark.read.schema(VERSIONS.struct()).parquet(*paths)
+                   .withColumn("bucket", _bucket()))
+        return fresh.unionByName(written)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         log_dir = f"{self.state_dir}/changes"
-        bucket = F.pmod(F.xxhash64("product_name"), F.lit(LOG_BUCKETS)).cast("int")
-        (batch.withColumn("bucket", bucket).write.partitionBy("bucket").mode("overwrite")
+        (batch.withColumn("bucket", _bucket()).write.partitionBy("bucket").mode("overwrite")
          .parquet(f"{log_dir}/batch={batch_id}"))
         # At most LOG_BUCKETS values reach the driver.
-        touched = [r["bucket"] for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+        touched = [r["bucket"] for r in batch.select(_bucket().alias("bucket")).distinct().collect()]
+        if not touched:
+            return
         log = (self.spark.read.schema(CHANGES_SCHEMA + ", batch bigint, bucket int").parquet(log_dir)
                .where((F.col("batch") <= batch_id) & F.col("bucket").isin(touched))
                .drop("batch", "bucket"))
         names = batch.select("product_name").distinct()
-        previous = self.current()
-        top = previous.agg(F.coalesce(F.max("product_scd_id"), F.lit(0)).alias("m")).first()["m"]
-        start_state = self.initial.join(names, "product_name", "left_semi")
+        top = self._top()
+        start_state = self.initial.drop("bucket").join(names, "product_name", "left_semi")
         rebuilt = apply_price_changes(start_state, log.join(names, "product_name", "left_semi"),
-                                      key_start=int(top))
-        kept = previous.join(names, "product_name", "left_anti")
-        self.store.append(VERSIONS, kept.unionByName(rebuilt.select(*VERSIONS.names)),
-                          f"b{batch_id:012d}")
+                                      key_start=top)
+        kept = self.current(touched).drop("bucket").join(names, "product_name", "left_anti")
+        rows = (kept.unionByName(rebuilt.select(*VERSIONS.names))
+                .withColumn("bucket", _bucket())).checkpoint(eager=True)
+        rows.write.partitionBy("bucket").mode("overwrite").parquet(
+            f"{self.state_dir}/dim/run={batch_id}")
+        summary = rows.groupBy("bucket").agg(F.max("product_scd_id").alias("top")).collect()
+        new_top = max([top] + [int(r["top"]) for r in summary])
+        # Buckets without products (only unknown names changed) keep the start state.
+        records = [(batch_id, int(r["bucket"]), new_top) for r in summary]
+        (self.spark.createDataFrame(records, "run int, bucket int, top bigint").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.state_dir}/_commits/entry={batch_id}"))
+        self.commits().extend(records)
 
     def start(self, input_dir: str, checkpoint: str, trigger_once: bool = True,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -81,7 +133,12 @@ class PriceHistoryStream:
         return start(writer, checkpoint, trigger_once)
 
     def versions(self) -> DataFrame:
-        """Every version of the current snapshot."""
+        """Every version of the current dimension."""
         return self.current().select("product_scd_id", "product_id", "product_name",
                                      "product_description", "price", "start_date", "end_date",
                                      "current_flag")
+
+
+def _bucket():
+    """The name bucket of a row (log and snapshot share it)."""
+    return F.pmod(F.xxhash64("product_name"), F.lit(LOG_BUCKETS)).cast("int")
