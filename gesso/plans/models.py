@@ -77,6 +77,7 @@ def forecast_category_demand(orders: DataFrame, products: DataFrame, categories:
 
 
 def forecast_category_demand_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast 2024 monthly orders per category from the 2022-2023 orders of a source folder."""
     return forecast_category_demand(*[read_table(spark, source_dir, n) for n in
                                       ("src_orders", "src_products", "src_categories")])
 
@@ -122,6 +123,7 @@ def customer_value_segments(orders: DataFrame, customers: DataFrame, k: int = 4,
 
 
 def customer_value_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment a source folder's customers by recency, frequency and revenue."""
     return customer_value_segments(read_table(spark, source_dir, "src_orders"),
                                    read_table(spark, source_dir, "src_customers"))
 
@@ -188,5 +190,6 @@ def shipment_delay_model(orders: DataFrame, shipments: DataFrame, products: Data
 
 
 def shipment_delay_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the delay model on shipped orders and predict ship dates for the open backlog."""
     return shipment_delay_model(*[read_table(spark, source_dir, n) for n in
                                   ("src_orders", "src_shipments", "src_products", "src_categories")])

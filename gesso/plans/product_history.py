@@ -78,6 +78,7 @@ def dim_product_as_of(versions: DataFrame, at: str) -> DataFrame:
 
 def dim_product_as_of_job(spark: SparkSession, source_dir: str,
                           at: str = "2024-06-30 00:00:00") -> DataFrame:
+    """The product dimension as it stood at ``at``, from the full price history."""
     return dim_product_as_of(_history(spark, source_dir), at)
 
 
@@ -107,6 +108,7 @@ def orders_at_historical_price(orders: DataFrame, versions: DataFrame) -> DataFr
 
 
 def orders_at_historical_price_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order with its product's list price on the order date."""
     return orders_at_historical_price(read_table(spark, source_dir, "src_orders"),
                                       _history(spark, source_dir))
 
@@ -131,6 +133,7 @@ def price_change_frequency(versions: DataFrame) -> DataFrame:
 
 
 def price_change_frequency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and how far each product's price moved over its history."""
     return price_change_frequency(_history(spark, source_dir))
 
 
@@ -151,6 +154,7 @@ def detect_tracked_changes(products: DataFrame, changes: DataFrame) -> DataFrame
 
 
 def detect_tracked_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each price change and same-named product, whether a tracked column changes."""
     return detect_tracked_changes(read_table(spark, source_dir, "src_products"),
                                   read_table(spark, source_dir, "price_changes"))
 

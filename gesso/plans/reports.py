@@ -51,6 +51,7 @@ def revenue_by_quarter_category(orders: DataFrame, products: DataFrame,
 
 
 def revenue_by_quarter_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order count and revenue by year, quarter and category of a source folder."""
     return revenue_by_quarter_category(*_src(spark, source_dir, "src_orders", "src_products",
                                              "src_categories"))
 
@@ -84,6 +85,7 @@ def month_over_month_category_revenue(orders: DataFrame, products: DataFrame,
 
 
 def month_over_month_category_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly category revenue beside the previous calendar month's."""
     return month_over_month_category_revenue(*_src(spark, source_dir, "src_orders",
                                                    "src_products", "src_categories"))
 
@@ -103,6 +105,7 @@ def product_sales_top3_per_category(orders: DataFrame, products: DataFrame,
 
 
 def product_sales_top3_per_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three best-selling products by revenue in each category."""
     return product_sales_top3_per_category(*_src(spark, source_dir, "src_orders",
                                                  "src_products", "src_categories"))
 
@@ -129,6 +132,7 @@ def top_customers_by_revenue(orders: DataFrame, customers: DataFrame, top: int =
 
 
 def top_customers_by_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hundred customers with the most revenue."""
     return top_customers_by_revenue(*_src(spark, source_dir, "src_orders", "src_customers"))
 
 
@@ -142,6 +146,7 @@ def customer_order_summary(orders: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def customer_order_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's first and last order, order count and revenue."""
     return customer_order_summary(*_src(spark, source_dir, "src_orders", "src_customers"))
 
 
@@ -160,6 +165,7 @@ def shipment_delay_by_month(orders: DataFrame, shipments: DataFrame) -> DataFram
 
 
 def shipment_delay_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from order to shipment per order month."""
     return shipment_delay_by_month(*_src(spark, source_dir, "src_orders", "src_shipments"))
 
 
@@ -175,6 +181,7 @@ def open_shipment_backlog(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def open_shipment_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders not shipped yet per order month."""
     return open_shipment_backlog(*_src(spark, source_dir, "src_orders", "src_shipments"))
 
 
@@ -190,6 +197,7 @@ def inventory_by_location_category(inventory: DataFrame, products: DataFrame,
 
 
 def inventory_by_location_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock on hand by storage location and category."""
     return inventory_by_location_category(*_src(spark, source_dir, "src_inventory",
                                                 "src_products", "src_categories"))
 
@@ -202,6 +210,7 @@ def approx_distinct_customers_by_month(orders: DataFrame, rsd: float = 0.01) ->
 
 
 def approx_distinct_customers_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month."""
     return approx_distinct_customers_by_month(*_src(spark, source_dir, "src_orders"))
 
 
@@ -218,6 +227,7 @@ def approx_order_amount_quantiles(orders: DataFrame, products: DataFrame, catego
 
 
 def approx_order_amount_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile order amount per category."""
     return approx_order_amount_quantiles(*_src(spark, source_dir, "src_orders", "src_products",
                                                "src_categories"))
 
@@ -234,6 +244,7 @@ def top_products_by_orders(orders: DataFrame, top: int = 20) -> DataFrame:
 
 
 def approx_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty products with the most orders."""
     return top_products_by_orders(*_src(spark, source_dir, "src_orders"))
 
 
@@ -247,6 +258,7 @@ def stratified_order_sample(orders: DataFrame, fraction: float = 0.01, seed: int
 
 
 def stratified_order_sample_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A repeatable one-percent sample of orders, independent in each order year."""
     return stratified_order_sample(*_src(spark, source_dir, "src_orders"))
 
 

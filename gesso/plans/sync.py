@@ -65,18 +65,21 @@ def product_key_map(src_products: DataFrame, dim_product: DataFrame) -> DataFram
 
 # ------------------------------------------------------------- new rows
 def new_categories(src: DataFrame, dim: DataFrame) -> DataFrame:
+    """Source categories whose exact name the dimension lacks, with keys after its maximum."""
     rows = anti_join_new(src, dim, ["category_name"])
     return dense_keys(rows, "__k", ["category_id"], start=_max(dim, "category_id")).select(
         F.col("__k").alias("category_id"), "category_name", "category_description")
 
 
 def new_suppliers(src: DataFrame, dim: DataFrame) -> DataFrame:
+    """Source suppliers whose exact name the dimension lacks, with keys after its maximum."""
     rows = anti_join_new(src, dim, ["supplier_name"])
     return dense_keys(rows, "__k", ["supplier_id"], start=_max(dim, "supplier_id")).select(
         F.col("__k").alias("supplier_id"), "supplier_name", "contact_info", "country")
 
 
 def new_customers(src: DataFrame, dim: DataFrame) -> DataFrame:
+    """Source customers whose exact email the dimension lacks, with keys after its maximum."""
     rows = anti_join_new(src, dim, ["email"])
     return dense_keys(rows, "__k", ["customer_id"], start=_max(dim, "customer_id")).select(
         F.col("__k").alias("customer_id"), "first_name", "last_name", "email", "phone", "address")
@@ -202,6 +205,7 @@ class WarehouseSync:
         return self.store.read(schema.SPECS[name])
 
     def pending(self) -> list[str]:
+        """Tables this run has not committed yet, in load order."""
         done = set(t for t in ORDER if self.store.is_committed(t, self.run_id))
         return [t for t in ORDER if t not in done]
 
@@ -267,6 +271,7 @@ class WarehouseSync:
             f"{self.store.root}/{name}/run={self.run_id}")
 
     def rows_added(self) -> DataFrame:
+        """(table_name, rows_added) of this run."""
         counts = count_tables({name: self.added(name) for name in ORDER})
         return counts.select("table_name", F.col("row_count").alias("rows_added"))
 
@@ -312,18 +317,22 @@ def sync_dim_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sync_dim_supplier_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The supplier dimension after syncing the extracts into an empty warehouse."""
     return _synced(spark, source_dir, "dim_supplier").table("dim_supplier")
 
 
 def sync_dim_product_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension after syncing, with category and supplier names."""
     return dim_product_view(_synced(spark, source_dir, "dim_product"))
 
 
 def sync_dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension after syncing the extracts into an empty warehouse."""
     return _synced(spark, source_dir, "dim_customer").table("dim_customer")
 
 
 def sync_dim_employee_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employee dimension after syncing the extracts into an empty warehouse."""
     return _synced(spark, source_dir, "dim_employee").table("dim_employee")
 
 
@@ -347,6 +356,7 @@ def orders_view(sync: WarehouseSync, orders: DataFrame) -> DataFrame:
 
 
 def sync_fact_shipments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shipments one sync adds, with their ship dates."""
     sync = _synced(spark, source_dir, "fact_shipments")
     dates = sync.table("dim_date").select(F.col("date_id").alias("shipment_date_id"),
                                           F.col("date").alias("shipment_date"))
@@ -355,6 +365,7 @@ def sync_fact_shipments_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sync_fact_inventory_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The inventory rows one sync adds, with product names."""
     sync = _synced(spark, source_dir, "fact_inventory")
     names = (sync.table("dim_product").where(F.col("current_flag"))
              .groupBy("product_id").agg(F.min("product_name").alias("product_name")))
@@ -390,6 +401,7 @@ def remap_source_keys(source: Mapping[str, DataFrame], sync: WarehouseSync) -> D
 
 
 def remap_source_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each source dimension id's business key and whether a first sync resolved it."""
     sync = _synced(spark, source_dir, ORDER[-1])
     return remap_source_keys(sync.source, sync)
 
@@ -410,6 +422,7 @@ def reconcile_source_to_warehouse(source: Mapping[str, DataFrame], sync: Warehou
 
 
 def reconcile_source_to_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source, distinct, loaded and unresolved rows per fact after a first sync."""
     sync = _synced(spark, source_dir, ORDER[-1])
     return reconcile_source_to_warehouse(sync.source, sync)
 

@@ -32,6 +32,7 @@ class Col:
 
     @property
     def has_default(self) -> bool:
+        """Whether the column declares a default."""
         return self.default is not _NO_DEFAULT
 
 
@@ -55,9 +56,11 @@ class TableSpec:
 
     @property
     def names(self) -> list[str]:
+        """Column names in declared order."""
         return [c.name for c in self.columns]
 
     def column(self, name: str) -> Col:
+        """The declared column called ``name``."""
         for c in self.columns:
             if c.name == name:
                 return c
@@ -68,6 +71,7 @@ class TableSpec:
         return T.StructType.fromDDL(self.ddl())
 
     def ddl(self) -> str:
+        """The columns as a Spark DDL string."""
         return ", ".join(f"{c.name} {c.dtype}" for c in self.columns)
 
 

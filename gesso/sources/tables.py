@@ -129,6 +129,7 @@ class CommittedStore:
         return sorted(run for table, run in self.commits() if table == name)
 
     def is_committed(self, name: str, run_id: str) -> bool:
+        """Whether ``run_id``'s append to ``name`` completed."""
         return run_id in self.committed_runs(name)
 
     def read(self, spec: TableSpec) -> DataFrame:

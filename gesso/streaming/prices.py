@@ -97,6 +97,7 @@ class PriceHistoryStream:
         return fresh.unionByName(written)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Log a micro-batch's changes and rewrite the name buckets it touches."""
         log_dir = f"{self.state_dir}/changes"
         (batch.withColumn("bucket", _bucket()).write.partitionBy("bucket").mode("overwrite")
          .parquet(f"{log_dir}/batch={batch_id}"))
