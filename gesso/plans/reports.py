@@ -185,6 +185,36 @@ def open_shipment_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame
     return open_shipment_backlog(*_src(spark, source_dir, "src_orders", "src_shipments"))
 
 
+def revenue_by_supplier(orders: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Order count and revenue per supplier name, through each order's product.
+
+    Supplier names are not unique, so each row also counts the supplier
+    records and products behind the name: what a load that links suppliers
+    by name would merge. Orders whose product or supplier is unknown are
+    left out; revenue_share is the name's share of the linked revenue.
+    """
+    linked = (distinct_orders(orders).select("order_id", "product_id", "total_amount")
+              .join(products.select("product_id", "supplier_id"), "product_id")
+              .join(suppliers.select("supplier_id", "supplier_name"), "supplier_id"))
+    per_name = (linked.groupBy("supplier_name")
+                .agg(F.count(F.lit(1)).alias("order_count"),
+                     F.sum("total_amount").cast(REVENUE).alias("revenue"),
+                     F.count_distinct("product_id").alias("products")))
+    records = suppliers.groupBy("supplier_name").agg(F.count(F.lit(1)).alias("supplier_records"))
+    # One row: the linked revenue of all names.
+    total = linked.agg(F.sum("total_amount").cast(REVENUE).alias("__total"))
+    return (per_name.join(records, "supplier_name").crossJoin(F.broadcast(total))
+            .select("supplier_name", "supplier_records", "products", "order_count", "revenue",
+                    (F.col("revenue").cast("double") / F.col("__total").cast("double"))
+                    .alias("revenue_share")))
+
+
+def revenue_by_supplier_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order count and revenue per supplier name of a source folder."""
+    return revenue_by_supplier(*_src(spark, source_dir, "src_orders", "src_products",
+                                     "src_suppliers"))
+
+
 # -------------------------------------------------------------------- stock
 def inventory_by_location_category(inventory: DataFrame, products: DataFrame,
                                    categories: DataFrame) -> DataFrame:
@@ -353,6 +383,20 @@ FROM src_inventory i LEFT JOIN src_products p ON i.product_id = p.product_id
 GROUP BY 1, 2
 """
 
+REVENUE_BY_SUPPLIER_SQL = """
+WITH l AS (SELECT o.order_id, o.product_id, o.total_amount, s.supplier_name
+           FROM (SELECT DISTINCT * FROM src_orders) o
+           JOIN src_products p ON o.product_id = p.product_id
+           JOIN src_suppliers s ON p.supplier_id = s.supplier_id),
+n AS (SELECT supplier_name, COUNT(*) AS supplier_records FROM src_suppliers GROUP BY 1),
+t AS (SELECT SUM(total_amount) AS total FROM l)
+SELECT l.supplier_name, n.supplier_records, COUNT(DISTINCT l.product_id) AS products,
+       COUNT(*) AS order_count, CAST(SUM(l.total_amount) AS DECIMAL(20,2)) AS revenue,
+       CAST(SUM(l.total_amount) AS DOUBLE) / CAST(ANY_VALUE(t.total) AS DOUBLE) AS revenue_share
+FROM l JOIN n ON l.supplier_name = n.supplier_name CROSS JOIN t
+GROUP BY l.supplier_name, n.supplier_records
+"""
+
 TOP_PRODUCTS_BY_ORDERS_SQL = """
 SELECT product_id, COUNT(*) AS est_orders FROM src_orders
 GROUP BY 1 ORDER BY est_orders DESC, product_id LIMIT 20
