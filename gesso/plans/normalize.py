@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gesso import schema
 from gesso.operators.checks import require_clean, table_report
 from gesso.plans import loads, validate
-from gesso.session import run_dir
+from gesso.session import run_concurrently, run_dir
 from gesso.sources.tables import count_tables, read_snapshot, read_table, write_snapshot
 
 DEFAULT_SEED = 42
@@ -80,8 +80,20 @@ class OperationalLoad:
         return loads.build_employees(self.feeds.people)
 
     def table(self, name: str) -> DataFrame:
+        """One table, built on first use."""
         return getattr(self, name)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All eight tables; independent ones are keyed concurrently, parents first."""
+        for wave in (("typed", "people"),
+                     ("categories", "suppliers", "customers", "employees"),
+                     ("products",), ("inventory", "orders"), ("shipments",)):
+            run_concurrently([lambda n=n: self._touch(n) for n in wave])
+        return {s.name: self.table(s.name) for s in schema.OPERATIONAL}
+
+    def _touch(self, name: str) -> None:
+        getattr(self.feeds, name) if name in ("typed", "people") else self.table(name)
+
 
 def normalize(catalog: DataFrame, people: DataFrame, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
     """Build the eight operational tables (with their descriptive load columns).
@@ -89,8 +101,7 @@ def normalize(catalog: DataFrame, people: DataFrame, seed: int = DEFAULT_SEED) -
     Returns the tables keyed by name; ``operational(...)`` narrows them to the
     declared schemas.
     """
-    load = OperationalLoad(catalog, people, seed)
-    return {s.name: load.table(s.name) for s in schema.OPERATIONAL}
+    return OperationalLoad(catalog, people, seed).tables()
 
 
 def operational(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

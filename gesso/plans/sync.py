@@ -30,11 +30,14 @@ from gesso.operators.joins import anti_join_new, lowest_id_by
 from gesso.operators.keys import dense_keys
 from gesso.plans.audits import SOURCE_TABLES, read_source
 from gesso.plans.loads import with_date_parts
-from gesso.session import run_dir
+from gesso.session import run_concurrently, run_dir
 from gesso.sources.tables import CommittedStore, count_tables
 
 DEFAULT_AS_OF = "2024-12-31 00:00:00"
 ORDER = [s.name for s in schema.WAREHOUSE]
+# Tables whose parents are committed by earlier waves.
+WAVES = (("dim_category", "dim_supplier", "dim_customer", "dim_employee", "dim_date"),
+         ("dim_product",), ("fact_orders", "fact_inventory"), ("fact_shipments",))
 
 
 # ------------------------------------------------------------ key remapping
@@ -255,11 +258,17 @@ class WarehouseSync:
         self.store.append(schema.SPECS[name], rows, self.run_id)
 
     def run(self, upto: str | None = None) -> DataFrame:
-        """Finish every pending table (or those up to ``upto``); rows added per table."""
+        """Finish every pending table (or those up to ``upto``); rows added per table.
+
+        Tables whose parents are all committed run side by side (the five
+        independent dimensions, then products, then orders and inventory,
+        then shipments); each still commits on its own, so a stop leaves any
+        subset of a wave committed and a rerun finishes the rest.
+        """
         last = ORDER.index(upto) if upto else len(ORDER) - 1
-        for name in self.pending():
-            if ORDER.index(name) <= last:
-                self.step(name)
+        pending = [n for n in self.pending() if ORDER.index(n) <= last]
+        for wave in WAVES:
+            run_concurrently([lambda n=n: self.step(n) for n in wave if n in pending])
         return self.rows_added()
 
     def added(self, name: str) -> DataFrame:

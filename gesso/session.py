@@ -75,3 +75,20 @@ def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one run's written tables."""
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark actions from several threads and return their results.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    small independent jobs (a dimension's keys, a table's write) share the
+    cluster instead of queueing. The first error is raised once all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    return [f.result() for f in futures]

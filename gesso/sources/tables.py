@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gesso.schema import TableSpec
+from gesso.session import run_concurrently
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -87,9 +88,10 @@ def read_jdbc_id_ranges(spark: SparkSession, url: str, table: str, column: str,
 
 
 def write_snapshot(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Write each table to ``<root>/<name>``; the folder must be new."""
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}")
+    """Write each table to ``<root>/<name>`` (concurrently); the folders must be new."""
+    run_concurrently([
+        lambda name=name, df=df: df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}")
+        for name, df in tables.items()])
 
 
 def read_snapshot(spark: SparkSession, root: str, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
