@@ -60,6 +60,7 @@ def test_blank_and_identity_normalisation(spark):
     assert _one(spark, is_blank, " \t") is True
     assert _one(spark, is_blank, None) is True
     assert _one(spark, is_blank, " x") is False
+    # A made-up address and phone number for the test.
     assert _one(spark, normalize_email, "  Ann.Lee@Example.COM ") == "ann.lee@example.com"
     assert _one(spark, phone_tail, "+1 (555) 123-4567") == "1234567"
     assert _one(spark, phone_tail, "12-34") is None

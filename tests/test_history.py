@@ -11,6 +11,7 @@ from gesso.operators.history import as_of, interval_audit
 from gesso.plans.product_history import (apply_price_changes, open_product_versions,
                                          update_product_by_name)
 
+# Products, names and changes below are made up for the tests.
 PRODUCTS = "product_id long, category_id long, supplier_id long, product_name string, " \
            "product_description string, price decimal(10,2), stock_quantity int"
 CHANGES = "change_id long, product_name string, price decimal(10,2), " \

@@ -14,6 +14,9 @@ from gesso.operators.joins import anti_join_new, assign_random, attach_picked, l
 from gesso.operators.keys import dense_keys
 
 
+# Every frame below is made up for the test.
+
+
 def test_dense_keys_do_not_depend_on_partitioning(spark):
     rows = [(f"n{i:03d}",) for i in range(200)]
     one = dense_keys(spark.createDataFrame(rows, "name string").coalesce(1), "k", ["name"])
