@@ -111,3 +111,33 @@ def test_history_matches_sequential_application(spark, changes):
     got = {(r.product_id, r.start_date, r.end_date, r.price, r.product_description, r.current_flag)
            for r in apply_price_changes(open_product_versions(pdf), cdf).collect()}
     assert got == _sequential_history(products, changes)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=1, max_value=40), st.integers(min_value=0, max_value=25)),
+                min_size=1, max_size=80),
+       st.integers(min_value=2, max_value=30))
+def test_components_match_union_find(spark, links, chain):
+    from gesso.operators.graph import connected_components
+    # A long path (node i shares token "c<i>" with node i+1) plus random links.
+    rows = [(n, f"t{t}") for n, t in links]
+    rows += [(100 + i, f"c{i}") for i in range(chain)] + [(101 + i, f"c{i}") for i in range(chain)]
+    got = {r.node: r.component for r in
+           connected_components(spark.createDataFrame(rows, "node long, token string"),
+                                "node", "token").collect()}
+    parent = {n: n for n, _ in rows}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    by_token = {}
+    for n, t in rows:
+        if t in by_token:
+            a, b = find(n), find(by_token[t])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            by_token[t] = n
+    assert got == {n: find(n) for n in parent}
