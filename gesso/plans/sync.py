@@ -238,11 +238,21 @@ class WarehouseSync:
         raise KeyError(name)
 
     def check(self, name: str, rows: DataFrame) -> None:
-        """Keys stay unique with the committed rows; new references resolve."""
+        """Keys stay unique with the committed rows; new references resolve.
+
+        The new keys are checked among themselves (null or repeated) and
+        against the committed keys with a semi-join, so a large table's keys
+        are scanned once rather than aggregated again on every run.
+        """
         spec = schema.SPECS[name]
-        existing = self.table(name).select(*spec.primary_key)
-        parts = [primary_key_violations(existing.unionByName(rows.select(*spec.primary_key)),
-                                        name, spec.primary_key)]
+        keys = list(spec.primary_key)
+        new_keys = rows.select(*keys)
+        clashes = (new_keys.join(self.table(name).select(*keys), keys, "left_semi")
+                   .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+                   .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
+                           F.lit(",".join(keys)).alias("column_name"),
+                           F.lit(None).cast("string").alias("parent_table"), "n_rows"))
+        parts = [primary_key_violations(new_keys, name, keys), clashes]
         for fk in spec.foreign_keys:
             parts.append(foreign_key_violations(rows, name, fk.column, self.table(fk.parent),
                                                 fk.parent, fk.parent_column))

@@ -212,3 +212,15 @@ def test_late_keyed_orders_match_block_medians(spark, sf_small):
         late[month] += sum(1 for _, d in members if (median - d).days > 60)
     assert {r.keyed_month: (r.orders, r.late_orders) for r in got} == {
         m: (total[m], late[m]) for m in total}
+
+
+def test_sync_refuses_rows_whose_keys_are_taken(spark, sf_small):
+    import pytest
+    source = sync.source_tables(spark, sf_small)
+    run = sync.WarehouseSync(spark, source, tempfile.mkdtemp(prefix="gesso-wh-") + "/wh")
+    run.run("dim_category")
+    taken = run.table("dim_category").limit(1)
+    with pytest.raises(ValueError):
+        run.check("dim_category", taken)
+    with pytest.raises(ValueError):
+        run.check("dim_category", taken.unionByName(taken).withColumn("category_id", F.lit(10**9)))
