@@ -112,11 +112,12 @@ def new_products(src_products: DataFrame, src_categories: DataFrame, src_supplie
     sups = supplier_key_map(src_suppliers, dim_supplier).select("supplier_id", "wh_supplier_id")
     resolved = src_products.join(cats, "category_id").join(sups, "supplier_id")
     rows = anti_join_new(resolved, dim_product, ["product_name"])
-    keyed = dense_keys(rows, "__k", ["product_id"], start=_max(dim_product, "product_scd_id"))
+    top_version = _max(dim_product, "product_scd_id")
     top_product = _max(dim_product, "product_id")
+    keyed = dense_keys(rows, "__k", ["product_id"], start=top_version)
     return keyed.select(
         F.col("__k").alias("product_scd_id"),
-        (F.col("__k") - _max(dim_product, "product_scd_id") + top_product).alias("product_id"),
+        (F.col("__k") - top_version + top_product).alias("product_id"),
         F.col("wh_category_id").alias("category_id"), F.col("wh_supplier_id").alias("supplier_id"),
         "product_name", "product_description", "price",
         F.lit(as_of).cast("timestamp_ntz").alias("start_date"), open_end().alias("end_date"),
