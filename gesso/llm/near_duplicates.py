@@ -2,7 +2,7 @@
 
 A text's distinct word shingles are hashed into two small collections of band
 values. The key of table (i, j) joins value i of the first collection with
-value j of the second, so 8 + 8 band values serve 64 tables: the number of
+value j of the second, so 10 + 10 band values serve 100 tables: the number of
 minhashes grows with the square root of the number of tables.
 
 Texts with equal shingle sets are one record from the start. In every table
@@ -24,10 +24,10 @@ from pyspark.sql.types import IntegerType, LongType
 from gesso.llm.common import WordTable, prepare, remembered, written
 from gesso.operators.graph import connected_components
 
-VALUES = 8      # band values in each of the two collections
+VALUES = 10     # band values in each of the two collections
 ROWS = 3        # minhashes in a band value
 HASHES = 2 * VALUES * ROWS
-HUBS = 4        # members of a bucket that the others are compared with
+HUBS = 6        # members of a bucket that the others are compared with
 PERCENT = 85
 
 SETS = ("doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, "
