@@ -7,10 +7,10 @@ every 512 bits, so the place of an id's next chunk follows from its place in
 the level below. No block has to be decoded to read one token.
 
 The format is a folder of Parquet files. A row is one block of consecutive
-documents: ``part`` and ``block`` (their order), ``base`` is not stored but
-follows from ``n_tokens``; ``doc_ids``; ``ends`` (ids up to the end of each
-document); ``levels``, for each level its ``chunks``, ``more`` and ``ranks``
-as little-endian bytes.
+documents: ``part``, the file's place in the order; ``before``, the ids of the
+part's earlier blocks; ``n_tokens``; ``doc_ids``; ``ends`` (ids up to the end
+of each document); ``levels``, for each level its ``chunks``, ``more`` and
+``ranks`` as little-endian bytes.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from gesso.session import run_dir
 
 RANK_BITS = 512
 LEVEL = "struct<chunks: binary, more: binary, ranks: binary>"
-BLOCK = ("part int, block int, n_tokens bigint, doc_ids array<bigint>, ends array<bigint>, "
+BLOCK = ("part int, before bigint, n_tokens bigint, doc_ids array<bigint>, ends array<bigint>, "
          f"levels array<{LEVEL}>")
 
 
@@ -92,12 +92,14 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int | None
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = remembered(key, lambda: TokenEncoder(spec))
-        for number, batch in enumerate(batches):
+        before = 0
+        for batch in batches:
             coded = [encoder.encode(x) + end for x in batch["text"].to_pylist()]
             ends = np.cumsum([len(x) // 4 for x in coded])
-            row = {"part": batch["part"][0].as_py(), "block": number, "n_tokens": int(ends[-1]),
+            row = {"part": batch["part"][0].as_py(), "before": before, "n_tokens": int(ends[-1]),
                    "doc_ids": batch["doc_id"].to_pylist(), "ends": ends.tolist(),
                    "levels": to_levels(np.frombuffer(b"".join(coded), "<u4"))}
+            before += row["n_tokens"]
             yield pa.RecordBatch.from_pylist([row], schema=ARROW_BLOCK)
 
     ordered = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -107,7 +109,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int | None
 
 
 ARROW_BLOCK = pa.schema([
-    ("part", pa.int32()), ("block", pa.int32()), ("n_tokens", pa.int64()),
+    ("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()),
     ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())),
     ("levels", pa.list_(pa.struct([("chunks", pa.binary()), ("more", pa.binary()),
                                    ("ranks", pa.binary())])))])
@@ -116,24 +118,21 @@ ARROW_BLOCK = pa.schema([
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The stored blocks with ``base``, the number of ids in all blocks before each.
 
-    The running sums go over parts first and over the blocks of a part then,
-    reading only the counts.
+    One row per part carries the running sum, from a scan of the counts alone;
+    as there are no more parts than write tasks, those rows are broadcast.
     """
     blocks = spark.read.schema(BLOCK).parquet(path)
     parts = (blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
              .select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("first")))
-    within = Window.partitionBy("part").orderBy("block")
-    bases = (blocks.select("part", "block", "n_tokens").join(parts, "part")
-             .select("part", "block", (F.col("first") + F.sum("n_tokens").over(within)
-                                       - F.col("n_tokens")).alias("base")))
-    return blocks.join(bases, ["part", "block"])
+    return (blocks.join(F.broadcast(parts), "part")
+            .withColumn("base", F.col("first") + F.col("before")).drop("first"))
 
 
 def tokens_at(blocks: DataFrame, places: DataFrame, place: str = "place") -> DataFrame:
     """Look up single tokens by their place in the whole corpus: (place, token).
 
-    Every place is sent to the thousand-token page it lies in, so the join
-    is on equality; places outside the corpus give no row.
+    Places and blocks meet on pages of equally many ids, so the join is on
+    equality; places outside the corpus give no row.
     """
     page = 1 << 20
     spans = blocks.select("levels", "base", "n_tokens", F.explode(F.sequence(
