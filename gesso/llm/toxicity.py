@@ -111,13 +111,15 @@ class Network:
         by_word = (p["word"] @ both[:INPUT] + bias).astype(np.float32)
         by_gram = (p["gram"] @ both[INPUT:]).astype(np.float32)
 
+        grams = self.grams
+
         def row(word: str) -> np.ndarray:
             word = plain(word)
-            known = [self.grams[x] for x in grams_of(word) if x in self.grams]
             out = by_word[self.words.get(word, 0)]
-            return out + by_gram[known].sum(axis=0) / len(known) if known else out
+            known = [grams[x] for x in grams_of(word) if x in grams]
+            return out + np.add.reduce(by_gram[known]) / len(known) if known else out
 
-        return WordTable(row, 6 * SIZE, limit=250_000)
+        return WordTable(row, 6 * SIZE, limit=500_000)
 
     def window_scores(self, rows: np.ndarray, index: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """Scores of windows given as word indices (windows, steps)."""
@@ -206,7 +208,8 @@ def train(texts: list[str], labels: np.ndarray, vocabulary: int = 6000, epochs:
     and some at random. A fifth of the texts is kept to scale the scores.
     """
     rng = np.random.default_rng(11)
-    split = [[plain(x) for x in text.lower().split()] for text in texts]
+    same: dict[str, str] = {}  # one string for every distinct word keeps the driver small
+    split = [[same.setdefault(x, x) for x in map(plain, text.lower().split())] for text in texts]
     fold = np.arange(len(texts)) % 5 == 0
     own = [i for i in range(len(texts)) if split[i] and not fold[i]]
     words, grams, evidence = _vocabularies([split[i] for i in own], labels[own], vocabulary)
