@@ -171,14 +171,18 @@ def fit_trees(x: np.ndarray, y: np.ndarray, directions: list[int], trees: int =
     return flat
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = 20_000) -> FlatTrees:
-    """Fit the trees on rows of (the statistics' columns, quality).
+def label_sample(labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """(doc_id, quality) of at most ``max_rows`` labelled documents, the first in a hash order.
 
-    At most ``max_rows`` rows are used, the first in a hash order of their
-    values. Rows with a null label are left out.
+    Null labels are left out. The bound lets the sample be broadcast.
     """
-    rows = (labelled.select(*STATS, "quality").where("quality is not null")
-            .orderBy(F.xxhash64(*STATS), *STATS, "quality").limit(max_rows).toPandas())
+    return F.broadcast(labels.where("quality is not null").select("doc_id", "quality")
+                       .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+
+
+def fit_quality(sample: DataFrame) -> FlatTrees:
+    """Fit the trees on a bounded sample of (the statistics' columns, quality)."""
+    rows = sample.select(*STATS, "quality").orderBy(*STATS, "quality").toPandas()
     return fit_trees(features(rows[STATS].to_numpy(np.int64)), rows["quality"].to_numpy(np.float64),
                      list(FEATURES.values()))
 
@@ -203,11 +207,6 @@ def judge(found: DataFrame, trees: FlatTrees) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD)))
 
 
-def _labelled(found: DataFrame, source_dir: str) -> DataFrame:
-    labels = found.sparkSession.read.parquet(f"{source_dir}/labels.parquet")
-    return found.join(labels.select("doc_id", "quality"), "doc_id")
-
-
 def document_stats(docs: DataFrame) -> DataFrame:
     """(doc_id, statistics) of every document, written once: fitting and scoring both read them."""
     prepare(docs.sparkSession)
@@ -218,19 +217,18 @@ def document_stats(docs: DataFrame) -> DataFrame:
 def judge_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statistics and verdict for every document, with trees fitted on the labelled ones."""
     found = document_stats(spark.read.parquet(f"{source_dir}/documents.parquet"))
-    return (judge(found, fit_quality(_labelled(found, source_dir)))
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    return (judge(found, fit_quality(found.join(label_sample(labels), "doc_id")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed", "kept", "score"))
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> FlatTrees:
-    """Fit the trees on at most ``max_rows`` labelled documents, reading only those texts."""
+def fit_on_labels(docs: DataFrame, labels: DataFrame) -> FlatTrees:
+    """Fit the trees on a bounded sample of labelled documents, measuring only those texts."""
     prepare(docs.sparkSession)
-    sample = (labels.where("quality is not null").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = docs.select("doc_id", "text").join(label_sample(labels), "doc_id")
     return fit_quality(rows.select("quality", stats(F.col("text")).alias("s"))
-                       .select("quality", "s.*"), max_rows)
+                       .select("quality", "s.*"))
 
 
 def keep_good(docs: DataFrame, trees: FlatTrees, text: str = "text") -> DataFrame:
