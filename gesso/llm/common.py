@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from gesso.session import run_dir
 
-ROWS_PER_BATCH = 2000
+ROWS_PER_BATCH = 1000
 
 
 def prepare(spark: SparkSession) -> None:
     """Keep the batches sent to Python workers small, so that long texts fit their memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -48,14 +48,14 @@ _MEMORY: dict[str, Any] = {}
 
 
 def remembered(key: str, make: Callable[[], Any]) -> Any:
-    """What ``make`` returned in this Python worker for ``key``; the latest two keys are kept.
+    """What ``make`` returned in this Python worker for ``key``; only the latest key is kept.
 
     Spark reuses workers between tasks, so a word costs its computation once
-    per worker and not once per task.
+    per worker and not once per task. Idle workers keep what they hold, so it
+    has to be small.
     """
     if key not in _MEMORY:
-        while len(_MEMORY) > 1:
-            del _MEMORY[next(iter(_MEMORY))]
+        _MEMORY.clear()
         _MEMORY[key] = make()
     return _MEMORY[key]
 
@@ -66,7 +66,7 @@ class Memory(dict):
     Frequent words come early, so a bounded memory answers for nearly all.
     """
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 400_000):
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 200_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
@@ -85,7 +85,7 @@ class WordTable(Memory):
     """
 
     def __init__(self, compute: Callable[[Any], Any], width: int, dtype: Any = np.float32,
-                 limit: int = 400_000):
+                 limit: int = 200_000):
         super().__init__(compute, limit)
         self.rows = np.zeros((4096, width), dtype)
         self.extra = 0

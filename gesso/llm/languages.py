@@ -12,19 +12,21 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gesso.llm.common import free_name, held_out, prepare, remembered
+from gesso.llm.common import free_name, held_out, prepare
 
 BITS = 15
 BUCKETS = 1 << BITS
 UNDETERMINED = "und"
 
 
+@cache
 def _letters() -> np.ndarray:
     """For every code point, whether it is a letter."""
     return np.fromiter((chr(x).isalpha() for x in range(sys.maxunicode + 1)), bool,
@@ -38,7 +40,7 @@ def gram_counts(text: str | None) -> np.ndarray:
     A text without letters has no n-grams.
     """
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = remembered("letters", _letters)[codes]
+    letter = _letters()[codes]
     if not letter.any():
         return np.zeros(BUCKETS, np.int64)
     codes = np.where(letter, codes, np.uint32(32))[letter | np.append(True, letter[:-1])]

@@ -72,11 +72,9 @@ def text_stats(text: str | None, numbers: WordTable) -> list[int]:
 
 def stats(text: Column) -> Column:
     """Struct of the statistics of a whole text; a null text has none of anything."""
-    key = "word numbers"
-
     @F.arrow_udf(STATS_TYPE)
     def counted(texts: pa.Array) -> pa.Array:
-        numbers = remembered(key, lambda: WordTable(lambda _: 0, 1, np.int8, 1 << 19))
+        numbers = remembered("word numbers", lambda: WordTable(lambda _: 0, 1, np.int8))
         rows = np.array([text_stats(x, numbers) for x in texts.to_pylist()],
                         np.int64).reshape(-1, len(STATS))
         return pa.StructArray.from_arrays([pa.array(x) for x in rows.T], names=STATS)

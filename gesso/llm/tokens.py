@@ -70,7 +70,7 @@ def words_of(text: str) -> list[str]:
 class TokenEncoder:
     """Encodes texts to ids as little-endian unsigned 32-bit bytes, as the library gives them."""
 
-    def __init__(self, spec: str, limit: int = 400_000):
+    def __init__(self, spec: str, limit: int = 200_000):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

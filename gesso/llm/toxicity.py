@@ -119,7 +119,7 @@ class Network:
             known = [grams[x] for x in grams_of(word) if x in grams]
             return out + np.add.reduce(by_gram[known]) / len(known) if known else out
 
-        return WordTable(row, 6 * SIZE, limit=500_000)
+        return WordTable(row, 6 * SIZE, limit=300_000)
 
     def window_scores(self, rows: np.ndarray, index: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """Scores of windows given as word indices (windows, steps)."""
