@@ -79,6 +79,8 @@ def apply_changes(versions: DataFrame, changes: DataFrame, key: str, version_key
     current maximum; untracked columns come from the version they replace.
     Changes to one name should be unique per instant (see
     ``latest_change_per_instant``); otherwise ``sequence`` orders them.
+    A change dated before the current version's start cannot be placed any more;
+    it fails the job, which then has to rebuild the history from the change log.
     New version keys follow ``key_start`` when given (for example the largest
     key of a wider snapshot the result will join).
     """
@@ -96,7 +98,10 @@ def apply_changes(versions: DataFrame, changes: DataFrame, key: str, version_key
                                     (F.col(sequence) if sequence else F.lit(0))
                                     .cast("bigint").alias("__seq"))
                      .join(targets, "__name")
-                     .where(F.col("__t") >= F.col("__from"))
+                     .where(F.when(F.col("__t") >= F.col("__from"), F.lit(True)).otherwise(
+                         F.raise_error(F.concat(
+                             F.lit("a change predates the current version of "), "__name",
+                             F.lit(": "), F.col("__t").cast("string"))).cast("boolean")))
                      .select(key, *tracked, "__t", F.lit(1).alias("__kind"), "__seq"))
     events = base_events.unionByName(change_events)
 

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from gesso.functions.hashing import seeded_hash, seeded_index
 
-# Rows a side may hold to be broadcast after an explicit count.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def anti_join_new(src: DataFrame, target: DataFrame, on: Sequence[str],
@@ -64,28 +62,24 @@ def random_pick(df: DataFrame, seed: int, n: int = 1,
 
 
 def attach_picked(left: DataFrame, table: DataFrame, key: str, seed: int,
-                  limit: int = BROADCAST_ROW_LIMIT, salt_buckets: int = 64) -> DataFrame:
+                  salt_buckets: int = 64) -> DataFrame:
     """Join every left row to all ``table`` rows sharing one randomly picked key value.
 
     The value is drawn once for the whole statement (an uncorrelated scalar
     subquery, evaluated once), so every left row gets the same one; every
     table row bearing it joins, which multiplies left rows when the key
-    repeats. All left rows carry the same key, so the matching table rows are
-    counted and, up to ``limit`` rows, broadcast to a hash join that never
-    shuffles the left side; beyond that both sides are salted over
-    ``salt_buckets`` so no single task receives every pair.
+    repeats. As all left rows carry that one key, each also gets one of
+    ``salt_buckets`` salts and the few picked rows are copied over all of
+    them: the join spreads evenly whatever the size of either side.
     """
-    picked = random_pick(table, seed).select(key)
-    chosen = table.join(F.broadcast(picked.withColumnRenamed(key, "__picked")),
-                        F.col(key) == F.col("__picked"), "left_semi")
-    marked = left.withColumn("__pick", picked.scalar())
-    if chosen.count() <= limit:
-        return marked.join(F.broadcast(chosen), marked["__pick"] == chosen[key]).drop("__pick")
-    salted_chosen = chosen.withColumn("__salt", F.pmod(F.xxhash64(*chosen.columns), F.lit(salt_buckets)))
-    salted_left = marked.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return (salted_left.join(salted_chosen, (salted_left["__pick"] == salted_chosen[key])
-                             & (salted_left["__salt"] == salted_chosen["__salt"]))
-            .drop("__pick", "__salt"))
+    picked = random_pick(table, seed).select(F.col(key).alias("__picked"))
+    chosen = (table.join(picked, F.col(key) == F.col("__picked"), "left_semi")
+              .withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
+    salt = F.pmod(F.xxhash64(*left.columns), F.lit(salt_buckets)).cast("int")
+    marked = left.withColumn("__pick", picked.scalar()).withColumn("__salt", salt)
+    return (marked.join(chosen, (marked["__pick"] == chosen[key])
+                        & (marked["__salt"] == chosen["__copy"]))
+            .drop("__pick", "__salt", "__copy"))
 
 
 def assign_random(left: DataFrame, table: DataFrame, dense_key: str, seed: int,

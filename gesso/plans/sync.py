@@ -502,9 +502,12 @@ def compare_warehouses(incremental: WarehouseSync, full: WarehouseSync) -> DataF
 
 # ------------------------------------------------- partitioned fact orders
 def write_orders_by_month(orders: DataFrame, path: str) -> None:
-    """Write orders partitioned by order year and month, replacing earlier contents."""
+    """Write orders partitioned by order year and month, replacing earlier contents.
+
+    Rebalancing gathers a month's rows but splits a large month over several tasks.
+    """
     (orders.withColumn("year", F.year("order_date")).withColumn("month", F.month("order_date"))
-     .repartition("year", "month")
+     .hint("rebalance", F.col("year"), F.col("month"))
      .write.mode("overwrite").partitionBy("year", "month").parquet(path))
 
 

@@ -3,7 +3,7 @@
 The schema is declared, never inferred: twelve text columns bound by position,
 whatever the header says. Text is kept exactly: leading spaces stay, a quoted
 empty field ``""`` is an empty string and a bare empty field is null. A line
-with another number of fields fails the whole load. Each row also gets its
+with another number of fields, a blank one too, fails the whole load. Each row also gets its
 file name and line number (the header is line 1), computed from the file
 block it was read from, so files are still split and read in parallel.
 """
@@ -71,6 +71,7 @@ def stage_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence
     positioned = raw.select(
         *columns, _BAD,
         F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.spark_partition_id().alias("__pid"),
         F.monotonically_increasing_id().alias("__mid"),
@@ -81,17 +82,21 @@ def stage_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence
         raise ValueError(f"malformed line in {bad[0]['source_file']}: wrong field count: "
                          f"{bad[0][_BAD]!r}")
 
+    # The CSV reader skips blank lines, which would shift the numbers of later ones.
+    blank = (spark.read.text(paths if isinstance(paths, str) else list(paths))
+             .where(F.col("value").rlike(r"^[\x00-\x20]*$"))
+             .select(F.col("_metadata.file_name").alias("source_file")).limit(1).collect())
+    if blank:
+        raise ValueError(f"malformed line in {blank[0]['source_file']}: it is blank")
+
     # Rows of one file block are contiguous in one partition; number them by
     # the rows of earlier blocks of the same file plus their place in the block.
-    blocks = (positioned.groupBy("source_file", "__block", "__pid")
+    blocks = (positioned.groupBy("__path", "__block", "__pid")
               .agg(F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__rows")))
-    earlier = Window.partitionBy("source_file").orderBy("__block").rowsBetween(
+    earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
-    # One row per file block: bounded by input size / block size.
-    numbered = positioned.join(F.broadcast(blocks.select("source_file", "__block", "__pid",
-                                                         "__first", "__before")),
-                               ["source_file", "__block", "__pid"])
+    numbered = positioned.join(blocks.drop("__rows"), ["__path", "__block", "__pid"])
     line_no = (F.col("__before") + (F.col("__mid") - F.col("__first")) + 2).cast("int")
     values = [trim_ws(c).alias(c) if trim else F.col(c) for c in columns]
     return numbered.select(*values, "source_file", line_no.alias("line_no"))

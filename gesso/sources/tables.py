@@ -100,6 +100,11 @@ def read_snapshot(spark: SparkSession, root: str, specs: Iterable[TableSpec]) ->
             for s in specs}
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class CommittedStore:
     """Tables that grow by all-or-nothing appends, one folder per run."""
 
@@ -111,7 +116,9 @@ class CommittedStore:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
 
     def commits(self) -> set[tuple[str, str]]:

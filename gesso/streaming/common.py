@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gesso.sources.tables import is_missing
+
 # Keyed state (seen ids, running aggregates) lives in RocksDB on local disk,
 # with changelog checkpoints to the shared checkpoint folder, so it may grow
 # beyond executor memory.
@@ -57,7 +59,9 @@ def latest_per_key(spark: SparkSession, folder: str, schema: str, key: list[str]
     """The most recent batch's row for each key of a folder of per-batch writes."""
     try:
         rows = spark.read.schema(schema + ", batch bigint").parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
     best = rows.groupBy(*key).agg(F.max("batch").alias("batch"))
     return rows.join(best, [*key, "batch"], "left_semi").drop("batch")

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gesso import schema
 from gesso.plans.product_history import HISTORY_START, apply_price_changes, open_product_versions
 from gesso.schema import Col, TableSpec
+from gesso.sources.tables import is_missing
 from gesso.streaming.common import read_folder, start
 
 CHANGES_SCHEMA = ("change_id bigint, product_name string, price decimal(10,2), "
@@ -59,14 +60,25 @@ class PriceHistoryStream:
         self._commits: list[tuple[int, int, int]] | None = None
 
     # ---------------------------------------------------------- commits
-    def commits(self) -> list[tuple[int, int, int]]:
-        """(run, bucket, largest version key so far) of every committed bucket write."""
-        if self._commits is None:
+    def commits(self, before: int | None = None) -> list[tuple[int, int, int]]:
+        """(run, bucket, largest version key so far) of each bucket's latest committed write.
+
+        ``before`` leaves out that run and later ones: a replayed batch must not
+        build on what its earlier attempt wrote and is about to replace.
+        """
+        stale = before is not None and any(run >= before for run, *_ in self._commits or [])
+        if self._commits is None or stale:
             try:
-                rows = self.spark.read.parquet(f"{self.state_dir}/_commits").collect()
-                self._commits = [(r["run"], r["bucket"], r["top"]) for r in rows]
-            except AnalysisException:
+                records = self.spark.read.parquet(f"{self.state_dir}/_commits")
+            except AnalysisException as error:
+                if not is_missing(error):
+                    raise
                 self._commits = []
+                return self._commits
+            if before is not None:
+                records = records.where(F.col("run") < before)
+            rows = records.groupBy("bucket").agg(F.max("run").alias("run"), F.max("top").alias("top"))
+            self._commits = [(r["run"], r["bucket"], r["top"]) for r in rows.collect()]
         return self._commits
 
     def _latest_runs(self, buckets: list[int] | None = None) -> dict[int, int]:
@@ -98,6 +110,7 @@ class PriceHistoryStream:
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Log a micro-batch's changes and rewrite the name buckets it touches."""
+        self.commits(before=batch_id)
         log_dir = f"{self.state_dir}/changes"
         (batch.withColumn("bucket", _bucket()).write.partitionBy("bucket").mode("overwrite")
          .parquet(f"{log_dir}/batch={batch_id}"))

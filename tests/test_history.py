@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from gesso.operators.history import as_of, interval_audit
@@ -89,3 +90,13 @@ def test_update_by_name_closes_and_opens_versions(spark):
     assert [(r.product_id, r.price, r.current_flag) for r in out] == [
         (1, Decimal("10.00"), False), (1, Decimal("29.99"), True), (2, Decimal("29.99"), True)]
     assert out[0].end_date == out[1].start_date == datetime.datetime(2024, 6, 1)
+
+
+def test_a_change_before_the_current_version_fails_instead_of_vanishing(spark):
+    versions = open_product_versions(spark.createDataFrame(
+        [(1, 1, 1, "Pen", "d", Decimal("10"), 5)], PRODUCTS))
+    later = apply_price_changes(versions, spark.createDataFrame(
+        [(1, "Pen", Decimal("12"), "d", _ts(9))], CHANGES)).checkpoint()
+    late = spark.createDataFrame([(2, "Pen", Decimal("11"), "d", _ts(5))], CHANGES)
+    with pytest.raises(Exception, match="predates the current version"):
+        apply_price_changes(later, late).collect()

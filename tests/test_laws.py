@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from gesso.plans import audits, models, reports, sync, warehouse
+from gesso.plans import audits, models, reports, sync, validate, warehouse
 from gesso.sources.tables import read_table
 
 
@@ -224,3 +224,23 @@ def test_sync_refuses_rows_whose_keys_are_taken(spark, sf_small):
         run.check("dim_category", taken)
     with pytest.raises(ValueError):
         run.check("dim_category", taken.unionByName(taken).withColumn("category_id", F.lit(10**9)))
+
+
+def test_warehouse_revenue_equals_the_feeds_total(spark, sf_small, sf_mid):
+    for folder in (sf_small, sf_mid):
+        lines = (validate.typed_catalog(read_table(spark, folder, "catalog_feed"))
+                 .select("product_name", "order_date", "total_amount").distinct())
+        count, total = lines.agg(F.count("*"), F.sum("total_amount")).first()
+        report = warehouse.warehouse_revenue_job(spark, folder)
+        assert tuple(report.agg(F.sum("order_count"), F.sum("revenue")).first()) == (count, total)
+
+
+def test_warehouse_build_sets_invalid_lines_aside(spark, sf_small):
+    target = tempfile.mkdtemp(prefix="gesso-test-") + "/warehouse"
+    warehouse.build_warehouse_job(spark, sf_small, target)
+    for feed, quarantined in (("catalog", validate.catalog_quarantine),
+                              ("people", validate.people_quarantine)):
+        written = spark.read.parquet(f"{target}/_quarantine/{feed}")
+        expected = quarantined(read_table(spark, sf_small, f"{feed}_feed"))
+        assert written.count() == expected.count() > 0
+        assert written.exceptAll(expected).count() == 0

@@ -57,3 +57,18 @@ def test_line_numbers_hold_across_file_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(rows) == 20000
     assert all(r.line_no == int(r.x) + 2 for r in rows)
+
+
+def test_blank_lines_fail_the_load(spark):
+    folder = tempfile.mkdtemp(prefix="gesso-csv-")
+    _write(folder, "a.csv", "x,y,z\n1,2,3\n\n4,5,6\n")
+    with pytest.raises(ValueError, match="blank"):
+        stage_csv(spark, folder, ["x", "y", "z"])
+
+
+def test_files_of_one_name_are_numbered_separately(spark):
+    folders = [tempfile.mkdtemp(prefix="gesso-csv-") for _ in range(2)]
+    for folder in folders:
+        _write(folder, "c.csv", "x,y,z\n1,2,3\n4,5,6\n")
+    rows = stage_csv(spark, folders, ["x", "y", "z"]).collect()
+    assert sorted(r.line_no for r in rows) == [2, 2, 3, 3]
