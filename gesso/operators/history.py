@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gesso.functions.change import tracked_change
 from gesso.operators.keys import dense_keys
 from gesso.schema import OPEN_END
+from gesso.session import shared_dir
 
 START, END, CURRENT = "start_date", "end_date", "current_flag"
 
@@ -103,9 +104,10 @@ def apply_changes(versions: DataFrame, changes: DataFrame, key: str, version_key
                              F.lit("a change predates the current version of "), "__name",
                              F.lit(": "), F.col("__t").cast("string"))).cast("boolean")))
                      .select(key, *tracked, "__t", F.lit(1).alias("__kind"), "__seq"))
-    events = base_events.unionByName(change_events)
-
-    numbered = _number_versions(events, key, tracked, null_safe)
+    # Both tables feed several branches below; each is computed once.
+    shared_dir(versions.sparkSession)
+    events = base_events.unionByName(change_events).checkpoint(eager=True)
+    numbered = _number_versions(events, key, tracked, null_safe).checkpoint(eager=True)
 
     # A version starts at its first event and holds the values of its last.
     last = F.max(F.struct("__t", "__kind", "__seq", *tracked))

@@ -8,7 +8,7 @@ was placed at, how often prices moved, and an audit of the intervals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gesso.functions.change import tracked_change
@@ -88,19 +88,22 @@ def orders_at_historical_price(orders: DataFrame, versions: DataFrame) -> DataFr
     The version holding the order date at midnight applies; an order dated
     before the first version takes the first. Orders are placed at midnight,
     so the price that applies is the one in force when the order's day
-    begins. That price is found once per (product, day) with orders, by
-    joining those few keys with the product's versions, and the orders then
-    equi-join on (product, day): no order is paired with every version of its
-    product, and a product holding many orders spreads over its days.
+    begins. That price is found once per (product, day) with orders: the days
+    and the version starts of a product are put in time order and each day takes
+    the last price before it. The orders then equi-join on (product, day), so a
+    product holding many orders spreads over its days.
     """
     placed = orders.distinct().withColumn("__day", F.col("order_date").cast("timestamp_ntz"))
     days = placed.select("product_id", "__day").distinct()
     firsts = versions.groupBy("product_id").agg(
         F.min_by("price", "start_date").alias("__first_price"))
-    opening = (days.join(versions.select("product_id", "start_date", "price"), "product_id")
-               .where(F.col("start_date") <= F.col("__day"))
-               .groupBy("product_id", "__day")
-               .agg(F.max_by("price", "start_date").alias("__price")))
+    steps = (versions.select("product_id", F.col("start_date").alias("__day"), "price")
+             .withColumn("__asked", F.lit(False))
+             .unionByName(days.withColumns({"price": F.lit(None).cast("decimal(10,2)"),
+                                            "__asked": F.lit(True)})))
+    in_order = Window.partitionBy("product_id").orderBy("__day", "__asked")
+    opening = (steps.withColumn("__price", F.last("price", ignorenulls=True).over(in_order))
+               .where("__asked").select("product_id", "__day", "__price"))
     return (placed.join(firsts, "product_id")
             .join(opening, ["product_id", "__day"], "left")
             .select("order_id", "product_id", "order_date",
@@ -110,7 +113,7 @@ def orders_at_historical_price(orders: DataFrame, versions: DataFrame) -> DataFr
 def orders_at_historical_price_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order with its product's list price on the order date."""
     return orders_at_historical_price(read_table(spark, source_dir, "src_orders"),
-                                      _history(spark, source_dir))
+                                      apply_product_price_changes_job(spark, source_dir))
 
 
 def price_change_frequency(versions: DataFrame) -> DataFrame:
