@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gesso.llm.common import WordTable, free_name, prepare, remembered, written
+from gesso.llm.common import WordTable, prepare, remembered, written
 
 THRESHOLD = 0.5
 SYMBOLS = "#*$%&|<>"
@@ -70,16 +70,20 @@ def text_stats(text: str | None, numbers: WordTable) -> list[int]:
             len(set(words))]
 
 
+def stats_matrix(texts: pa.Array) -> np.ndarray:
+    """A row of statistics for every text."""
+    numbers = remembered("word numbers", lambda: WordTable(lambda _: 0, 1, np.int8))
+    return np.array([text_stats(x, numbers) for x in texts.to_pylist()],
+                    np.int64).reshape(-1, len(STATS))
+
+
 def stats(text: Column) -> Column:
     """Struct of the statistics of a whole text; a null text has none of anything."""
     @F.arrow_udf(STATS_TYPE)
     def counted(texts: pa.Array) -> pa.Array:
-        numbers = remembered("word numbers", lambda: WordTable(lambda _: 0, 1, np.int8))
-        rows = np.array([text_stats(x, numbers) for x in texts.to_pylist()],
-                        np.int64).reshape(-1, len(STATS))
-        return pa.StructArray.from_arrays([pa.array(x) for x in rows.T], names=STATS)
+        return pa.StructArray.from_arrays([pa.array(x) for x in stats_matrix(texts).T], names=STATS)
 
-    # Nondeterministic, so that a filter on the result does not run it a second time.
+    # Nondeterministic, so that selecting single fields does not run it for each.
     return counted.asNondeterministic()(text)
 
 
@@ -232,8 +236,12 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> FlatTrees:
 def keep_good(docs: DataFrame, trees: FlatTrees, text: str = "text") -> DataFrame:
     """The rows whose text passes the base rules and the trees, with their columns unchanged."""
     prepare(docs.sparkSession)
-    name = free_name(docs, "stats")
-    found = docs.withColumn(name, stats(F.col(text)))
-    s = {x: F.col(name)[x] for x in STATS}
-    return (found.where(~base_failed(s["n_words"], s["n_repeat_words"]))
-            .where(quality_score(trees, *s.values()) >= THRESHOLD).drop(name))
+
+    # One function for both steps, as each one in a row takes its own Python worker per task.
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        s = stats_matrix(texts)
+        failed = base_failed(s[:, STATS.index("n_words")], s[:, STATS.index("n_repeat_words")])
+        return pa.array(~failed & (trees.scores(features(s)) >= THRESHOLD))
+
+    return docs.where(good(F.col(text)))
