@@ -174,14 +174,80 @@ def update_product_by_name_job(spark: SparkSession, source_dir: str, new_price:
                                at: str = "2024-06-01 00:00:00") -> DataFrame:
     """Reprice the product named like the lowest product id; every version of that name."""
     products = read_table(spark, source_dir, "src_products")
-    first = products.orderBy("product_id").select("product_name").limit(1)
-    name = first.first()["product_name"]
+    first = products.orderBy("product_id").select("product_name").first()
+    name = first["product_name"] if first else None
     updated = update_product_by_name(open_product_versions(products), name, new_price, at)
     return (updated.where(F.col("product_name") == F.lit(name))
             .select("product_id", "product_name", "price", "start_date", "end_date",
                     "current_flag"))
 
 
+# --------------------------------------------------- prices against demand
+def stale_open_versions(versions: DataFrame, orders: DataFrame, review: str, age: int = 90,
+                        window: int = 90) -> DataFrame:
+    """Products still selling at a price older than ``age`` days at the instant ``review``.
+
+    Counts the orders of the last ``window`` days, the review's own included.
+    """
+    day = F.lit(review).cast("timestamp_ntz").cast("date")
+    recent = (orders.where((F.col("order_date") > F.date_sub(day, window))
+                           & (F.col("order_date") <= day))
+              .distinct().groupBy("product_id")
+              .agg(F.count(F.lit(1)).alias("recent_orders"),
+                   F.sum("total_amount").cast("decimal(20,2)").alias("recent_revenue")))
+    return (history.as_of(versions, review)
+            .withColumn("age_days", F.datediff(day, F.col("start_date").cast("date")))
+            .where(F.col("age_days") > age).join(recent, "product_id")
+            .select("product_id", "product_name", "price", "start_date", "age_days",
+                    "recent_orders", "recent_revenue"))
+
+
+def stale_open_versions_job(spark: SparkSession, source_dir: str,
+                            review: str = "2024-12-31 00:00:00") -> DataFrame:
+    """Products due for a price review: an old price and recent orders."""
+    return stale_open_versions(_history(spark, source_dir),
+                               read_table(spark, source_dir, "src_orders"), review)
+
+
+def price_change_effect(versions: DataFrame, orders: DataFrame, days: int = 28) -> DataFrame:
+    """Orders and revenue of each product in the days before and after every price change.
+
+    Orders are summed per (product, day) first. Each day on which a price
+    changed then looks up the ``days`` days on either side by equality, so the
+    join spreads over products and days; the changes of one day share the result.
+    """
+    in_order = Window.partitionBy("product_id").orderBy("start_date")
+    changes = (versions.select("product_id", "start_date", F.col("price").alias("new_price"),
+                               F.lag("price").over(in_order).alias("old_price"),
+                               F.row_number().over(in_order).alias("__n"))
+               .where((F.col("__n") > 1) & ~F.col("old_price").eqNullSafe(F.col("new_price")))
+               .withColumn("__day", F.col("start_date").cast("date")))
+    daily = (orders.distinct().groupBy("product_id", F.col("order_date").alias("__at"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("revenue")))
+    shift = F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("__shift")
+    near = (changes.select("product_id", "__day").distinct()
+            .select("*", shift).where("__shift != 0")
+            .withColumn("__at", F.date_add("__day", F.col("__shift"))))
+    total = lambda side, column: F.sum(F.when(side, F.col(column)))
+    before, after = F.col("__shift") < 0, F.col("__shift") > 0
+    sums = (near.join(daily, ["product_id", "__at"]).groupBy("product_id", "__day")
+            .agg(total(before, "n").alias("orders_before"),
+                 total(before, "revenue").alias("revenue_before"),
+                 total(after, "n").alias("orders_after"),
+                 total(after, "revenue").alias("revenue_after")))
+    filled = lambda name, kind: F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+    return (changes.join(sums, ["product_id", "__day"], "left")
+            .select("product_id", "start_date", "old_price", "new_price",
+                    filled("orders_before", "bigint"), filled("revenue_before", "decimal(20,2)"),
+                    filled("orders_after", "bigint"), filled("revenue_after", "decimal(20,2)")))
+
+
+def price_change_effect_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand four weeks before and after every price change of the history."""
+    return price_change_effect(apply_product_price_changes_job(spark, source_dir),
+                               read_table(spark, source_dir, "src_orders"))
+
+
 # ------------------------------------------------------- reference SQL
 # The history in DuckDB, written with window functions over one event list
 # per product (start state, then changes in time order); tests compare every
@@ -296,3 +362,36 @@ SELECT product_id, product_name, CAST(29.99 AS DECIMAL(10,2)), TIMESTAMP '2024-0
        TIMESTAMP '9999-12-31 00:00:00', TRUE
 FROM cur WHERE price <> 29.99
 """
+
+STALE_OPEN_VERSIONS_SQL = f"""
+WITH v AS ({PRODUCT_VERSIONS_SQL}),
+o AS (SELECT DISTINCT * FROM src_orders
+      WHERE order_date BETWEEN DATE '2024-10-03' AND DATE '2024-12-31')
+SELECT v.product_id, v.product_name, v.price, v.start_date,
+       CAST(date_diff('day', CAST(v.start_date AS DATE), DATE '2024-12-31') AS INTEGER) AS age_days,
+       COUNT(*) AS recent_orders, CAST(SUM(o.total_amount) AS DECIMAL(20,2)) AS recent_revenue
+FROM v JOIN o ON o.product_id = v.product_id
+WHERE v.start_date <= TIMESTAMP '2024-12-31 00:00:00' AND TIMESTAMP '2024-12-31 00:00:00' < v.end_date
+  AND date_diff('day', CAST(v.start_date AS DATE), DATE '2024-12-31') > 90
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+PRICE_CHANGE_EFFECT_SQL = f"""
+WITH v AS ({PRODUCT_VERSIONS_SQL}),
+l AS (SELECT product_id, start_date, price AS new_price, lag(price) OVER w AS old_price,
+             row_number() OVER w AS n
+      FROM v WINDOW w AS (PARTITION BY product_id ORDER BY start_date)),
+c AS (SELECT *, CAST(start_date AS DATE) AS day FROM l
+      WHERE n > 1 AND old_price IS DISTINCT FROM new_price),
+o AS (SELECT DISTINCT * FROM src_orders)
+SELECT c.product_id, c.start_date, c.old_price, c.new_price,
+       COUNT(o.order_id) FILTER (WHERE o.order_date < c.day) AS orders_before,
+       CAST(COALESCE(SUM(o.total_amount) FILTER (WHERE o.order_date < c.day), 0)
+            AS DECIMAL(20,2)) AS revenue_before,
+       COUNT(o.order_id) FILTER (WHERE o.order_date > c.day) AS orders_after,
+       CAST(COALESCE(SUM(o.total_amount) FILTER (WHERE o.order_date > c.day), 0)
+            AS DECIMAL(20,2)) AS revenue_after
+FROM c LEFT JOIN o ON o.product_id = c.product_id
+                  AND o.order_date BETWEEN c.day - 28 AND c.day + 28
+GROUP BY 1, 2, 3, 4
+"""

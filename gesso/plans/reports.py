@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gesso.functions.calendar import month_start
 from gesso.functions.hashing import seeded_unit
+from gesso.functions.text import trim_ws
 from gesso.sources.tables import read_table
 
 REVENUE = "decimal(20,2)"
@@ -292,6 +293,59 @@ def stratified_order_sample_job(spark: SparkSession, source_dir: str) -> DataFra
     return stratified_order_sample(*_src(spark, source_dir, "src_orders"))
 
 
+# ------------------------------------------------- retention and delivery
+def customer_retention_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers by the month of their first order: who returns in each later month.
+
+    Orders are summed per customer and month first, so what follows sees one
+    row per month a customer was active in, however many orders it placed.
+    """
+    monthly = (distinct_orders(orders).groupBy("customer_id", month_start("order_date").alias("month"))
+               .agg(F.sum("total_amount").alias("revenue")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cohorts = (monthly.withColumn("cohort_month", first)
+               .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int")
+                        .alias("months_since"))
+               .agg(F.count(F.lit(1)).alias("active_customers"),
+                    F.sum("revenue").cast(REVENUE).alias("revenue")))
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return (cohorts.withColumn("cohort_size", size)
+            .select("cohort_month", "months_since", "cohort_size", "active_customers",
+                    (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue"))
+
+
+def customer_retention_cohorts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention and revenue of every monthly customer cohort of a source folder."""
+    return customer_retention_cohorts(read_table(spark, source_dir, "src_orders"))
+
+
+def shipment_status_transitions(updates: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Each order's shipment statuses in time order, and the share of orders ever delivered.
+
+    Statuses are compared without case and surrounding white space; updates of
+    unknown shipments are left out.
+    """
+    steps = (updates.distinct()
+             .join(shipments.select("shipment_id", "order_id").distinct(), "shipment_id")
+             .select("order_id", F.struct("status_date", "update_id", F.lower(trim_ws("status"))
+                                          .alias("status")).alias("step")))
+    per_order = (steps.groupBy("order_id")
+                 .agg(F.array_sort(F.collect_list("step")).alias("steps"))
+                 .select("order_id", F.col("steps.status").alias("statuses"))
+                 .withColumn("delivered", F.coalesce(F.array_contains("statuses", "delivered"),
+                                                     F.lit(False))))
+    share = per_order.agg(F.avg(F.col("delivered").cast("int"))).scalar()
+    return per_order.withColumn("delivered_share", share)
+
+
+def shipment_status_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The status path of every order with shipment updates in a source folder."""
+    return shipment_status_transitions(*_src(spark, source_dir, "src_shipment_updates",
+                                             "src_shipments"))
+
+
 # ------------------------------------------------------- reference SQL
 # DuckDB statements over the extracts (registered as views under their table
 # names) that state what the reports above return; tests compare the two.
@@ -401,3 +455,27 @@ TOP_PRODUCTS_BY_ORDERS_SQL = """
 SELECT product_id, COUNT(*) AS est_orders FROM src_orders
 GROUP BY 1 ORDER BY est_orders DESC, product_id LIMIT 20
 """
+
+CUSTOMER_RETENTION_COHORTS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM src_orders),
+f AS (SELECT customer_id, date_trunc('month', MIN(order_date)) AS cohort_month FROM o GROUP BY 1),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM f GROUP BY 1)
+SELECT CAST(f.cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', f.cohort_month, o.order_date) AS INTEGER) AS months_since,
+       ANY_VALUE(s.cohort_size) AS cohort_size, COUNT(DISTINCT o.customer_id) AS active_customers,
+       COUNT(DISTINCT o.customer_id) / CAST(ANY_VALUE(s.cohort_size) AS DOUBLE) AS retention,
+       CAST(SUM(o.total_amount) AS DECIMAL(20,2)) AS revenue
+FROM o JOIN f ON o.customer_id = f.customer_id JOIN s ON s.cohort_month = f.cohort_month
+GROUP BY 1, 2
+"""
+
+SHIPMENT_STATUS_TRANSITIONS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM src_shipment_updates),
+s AS (SELECT DISTINCT shipment_id, order_id FROM src_shipments),
+p AS (SELECT s.order_id, list(lower(trim(u.status, E' \t\n\v\f\r'))
+                              ORDER BY u.status_date, u.update_id) AS statuses
+      FROM u JOIN s ON u.shipment_id = s.shipment_id GROUP BY 1)
+SELECT order_id, statuses, list_contains(statuses, 'delivered') AS delivered,
+       AVG(CAST(list_contains(statuses, 'delivered') AS INTEGER)) OVER () AS delivered_share
+FROM p
+"""
