@@ -18,7 +18,7 @@ against exactly the state an uninterrupted run would have seen.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +30,9 @@ from gesso.operators.joins import anti_join_new, lowest_id_by
 from gesso.operators.keys import dense_keys
 from gesso.plans.audits import SOURCE_TABLES, read_source
 from gesso.plans.loads import with_date_parts
+from gesso.plans.product_history import HISTORY_START, apply_price_changes
 from gesso.session import run_concurrently, run_dir
-from gesso.sources.tables import CommittedStore, count_tables
+from gesso.sources.tables import CommittedStore, count_tables, read_table
 
 DEFAULT_AS_OF = "2024-12-31 00:00:00"
 ORDER = [s.name for s in schema.WAREHOUSE]
@@ -40,6 +41,14 @@ WAVES = (("dim_category", "dim_supplier", "dim_customer", "dim_employee", "dim_d
          ("dim_product",), ("fact_orders", "fact_inventory"), ("fact_shipments",))
 
 
+def with_parents(names: Iterable[str]) -> set[str]:
+    """The tables and all that their references lead to."""
+    found = set(names)
+    for name in tuple(found):
+        found |= with_parents(fk.parent for fk in schema.SPECS[name].foreign_keys)
+    return found
+
+
 # ------------------------------------------------------------ key remapping
 def category_key_map(src_categories: DataFrame, dim_category: DataFrame) -> DataFrame:
     """source category_id -> lowest warehouse category_id with the same name."""
@@ -201,7 +210,8 @@ class WarehouseSync:
         tables_per_run: dict[str, set[str]] = {}
         for table, run in self.store.commits():
             tables_per_run.setdefault(run, set()).add(table)
-        unfinished = sorted(r for r, t in tables_per_run.items() if len(t) < len(ORDER))
+        unfinished = sorted(r for r, t in tables_per_run.items()
+                            if len(t) < len(ORDER) and r not in self.store.replacements())
         return unfinished[0] if unfinished else None
 
     def table(self, name: str) -> DataFrame:
@@ -268,16 +278,16 @@ class WarehouseSync:
         self.check(name, rows)
         self.store.append(schema.SPECS[name], rows, self.run_id)
 
-    def run(self, upto: str | None = None) -> DataFrame:
-        """Finish every pending table (or those up to ``upto``); rows added per table.
+    def run(self, *tables: str) -> DataFrame:
+        """Finish every pending table, or only ``tables`` and their parents; rows added per table.
 
         Tables whose parents are all committed run side by side (the five
         independent dimensions, then products, then orders and inventory,
         then shipments); each still commits on its own, so a stop leaves any
         subset of a wave committed and a rerun finishes the rest.
         """
-        last = ORDER.index(upto) if upto else len(ORDER) - 1
-        pending = [n for n in self.pending() if ORDER.index(n) <= last]
+        wanted = with_parents(tables or ORDER)
+        pending = [n for n in self.pending() if n in wanted]
         for wave in WAVES:
             run_concurrently([lambda n=n: self.step(n) for n in wave if n in pending])
         return self.rows_added()
@@ -315,10 +325,10 @@ def sync_warehouse_job(spark: SparkSession, source_dir: str, root: str | None =
 
 
 # ------------------------------------------------------------ query views
-def _synced(spark: SparkSession, source_dir: str, upto: str) -> WarehouseSync:
+def _synced(spark: SparkSession, source_dir: str, *tables: str) -> WarehouseSync:
     sync = WarehouseSync(spark, source_tables(spark, source_dir),
                          run_dir(spark, "synced_warehouse"))
-    sync.run(upto)
+    sync.run(*tables)
     return sync
 
 
@@ -393,6 +403,32 @@ def sync_fact_inventory_job(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("inventory_id", "product_id", "product_name", "quantity", "location"))
 
 
+# --------------------------------------------------------- price history
+def version_products(sync: WarehouseSync, changes: DataFrame) -> None:
+    """Apply price changes to the warehouse's product dimension as type 2 versions.
+
+    The versioned dimension replaces the committed one as a new snapshot.
+    Product ids stay, so facts keep their references and later syncs find
+    every product by its name and add nothing for it.
+    """
+    spec = schema.SPECS["dim_product"]
+    versions = apply_price_changes(sync.table(spec.name), changes).checkpoint(eager=True)
+    require_clean(primary_key_violations(versions, spec.name, list(spec.primary_key)))
+    sync.store.replace(spec, versions, f"v{uuid.uuid4().hex[:16]}")
+
+
+def version_warehouse_products_job(spark: SparkSession, source_dir: str, root: str | None = None,
+                                   as_of: str = HISTORY_START) -> DataFrame:
+    """Sync products, version them by the price changes, sync again, and return the versions."""
+    source, root = source_tables(spark, source_dir), root or run_dir(spark, "versioned_warehouse")
+    first = WarehouseSync(spark, source, root, as_of)
+    first.run("dim_product")
+    version_products(first, read_table(spark, source_dir, "price_changes"))
+    again = WarehouseSync(spark, source, root, as_of, run_id=f"r{uuid.uuid4().hex[:16]}")
+    again.run("dim_product")
+    return dim_product_view(again)
+
+
 # ---------------------------------------------------------------- audits
 def remap_source_keys(source: Mapping[str, DataFrame], sync: WarehouseSync) -> DataFrame:
     """Each source dimension row's business key and whether the warehouse holds it."""
@@ -422,7 +458,7 @@ def remap_source_keys(source: Mapping[str, DataFrame], sync: WarehouseSync) -> D
 
 def remap_source_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each source dimension id's business key and whether a first sync resolved it."""
-    sync = _synced(spark, source_dir, ORDER[-1])
+    sync = _synced(spark, source_dir, "dim_product", "dim_customer")
     return remap_source_keys(sync.source, sync)
 
 
@@ -443,7 +479,7 @@ def reconcile_source_to_warehouse(source: Mapping[str, DataFrame], sync: Warehou
 
 def reconcile_source_to_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source, distinct, loaded and unresolved rows per fact after a first sync."""
-    sync = _synced(spark, source_dir, ORDER[-1])
+    sync = _synced(spark, source_dir)
     return reconcile_source_to_warehouse(sync.source, sync)
 
 

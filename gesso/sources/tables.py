@@ -105,17 +105,26 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+# A commit record; ``replaced_by`` names the run whose snapshot took this run's place.
+COMMIT = "table string, run string, replaced_by string"
+
+
 class CommittedStore:
-    """Tables that grow by all-or-nothing appends, one folder per run."""
+    """Tables that change by all-or-nothing commits, one folder per run.
+
+    An append adds a run's rows to those of earlier runs; a replacement puts a
+    new snapshot in their place and leaves their folders as they are.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: set[tuple[str, str]] | None = None
+        self._replaced: dict[tuple[str, str], str] = {}
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(COMMIT).parquet(f"{self.root}/_commits")
         except AnalysisException as error:
             if not is_missing(error):
                 raise
@@ -129,10 +138,21 @@ class CommittedStore:
         """
         if self._known is None:
             records = self._commits()
-            self._known = set() if records is None else {
-                (r["table"], r["run"]) for r in records.select("table", "run").distinct().collect()}
+            rows = [] if records is None else records.distinct().collect()
+            self._known = {(r["table"], r["run"]) for r in rows}
+            self._replaced = {(r["table"], r["run"]): r["replaced_by"] for r in rows
+                              if r["replaced_by"] is not None}
         return self._known
 
+    def replacements(self) -> set[str]:
+        """Ids of the runs that replaced a table."""
+        self.commits()
+        return set(self._replaced.values())
+
+    def current_runs(self, name: str) -> list[str]:
+        """Ids of the committed runs whose rows make up the table today."""
+        return [r for r in self.committed_runs(name) if (name, r) not in self._replaced]
+
     def committed_runs(self, name: str) -> list[str]:
         """Run ids whose append to ``name`` completed (a short list)."""
         return sorted(run for table, run in self.commits() if table == name)
@@ -143,28 +163,31 @@ class CommittedStore:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The committed rows of a table (empty with the spec's schema if none)."""
-        runs = self.committed_runs(spec.name)
+        runs = self.current_runs(spec.name)
         if not runs:
             return self.spark.createDataFrame([], spec.struct())
         paths = [f"{self.root}/{spec.name}/run={r}" for r in runs]
         return self.spark.read.schema(spec.struct()).parquet(*paths).select(*spec.names)
 
-    def read_latest(self, spec: TableSpec) -> DataFrame | None:
-        """The rows of the latest committed run (run ids sort by time), or None."""
-        runs = sorted(self.committed_runs(spec.name))
-        if not runs:
-            return None
-        return self.spark.read.schema(spec.struct()).parquet(
-            f"{self.root}/{spec.name}/run={runs[-1]}").select(*spec.names)
-
     def append(self, spec: TableSpec, df: DataFrame, run_id: str) -> None:
         """Write the rows for ``run_id`` and then commit them.
 
         Rewriting the same run replaces a partial earlier attempt, so a rerun
         after a failure neither loses nor doubles rows.
         """
+        self._commit(spec, df, run_id, [])
+
+    def replace(self, spec: TableSpec, df: DataFrame, run_id: str) -> None:
+        """Write ``df`` as the whole table and then commit it in place of all earlier runs.
+
+        ``df`` may read the table itself: no file of an earlier run is touched.
+        """
+        self._commit(spec, df, run_id, [r for r in self.current_runs(spec.name) if r != run_id])
+
+    def _commit(self, spec: TableSpec, df: DataFrame, run_id: str, replaced: list[str]) -> None:
         df.select(*spec.names).write.mode("overwrite").parquet(f"{self.root}/{spec.name}/run={run_id}")
-        marker = self.spark.createDataFrame([(spec.name, run_id)], "table string, run string")
-        marker.coalesce(1).write.mode("overwrite").parquet(
+        records = [(spec.name, run_id, None)] + [(spec.name, r, run_id) for r in replaced]
+        self.spark.createDataFrame(records, COMMIT).coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/_commits/entry={spec.name}.{run_id}")
         self.commits().add((spec.name, run_id))
+        self._replaced.update({(spec.name, r): run_id for r in replaced})

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from gesso.plans import audits, models, reports, sync, validate, warehouse
+from gesso.plans import audits, models, product_history, reports, sync, validate, warehouse
 from gesso.sources.tables import read_table
 
 
@@ -139,6 +139,34 @@ def test_second_sync_adds_nothing(spark, sf_small):
     assert set(second.values()) == {0}
 
 
+def test_sync_of_one_table_commits_only_its_parents(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="gesso-wh-") + "/wh"
+    run = sync.WarehouseSync(spark, sync.source_tables(spark, sf_small), root)
+    run.run("fact_inventory")
+    assert {table for table, _ in run.store.commits()} == {
+        "dim_category", "dim_supplier", "dim_product", "fact_inventory"}
+
+
+def test_warehouse_keeps_price_history_through_a_later_sync(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="gesso-wh-") + "/wh"
+    found = sync.version_warehouse_products_job(spark, sf_small, root).collect()
+    expected = (product_history.apply_product_price_changes_job(spark, sf_small)
+                .join(sync.sync_dim_product_job(spark, sf_small).select("product_name").distinct(),
+                      "product_name").collect())
+    columns = ["product_name", "product_description", "price", "start_date", "end_date",
+               "current_flag"]
+    rows = lambda versions: Counter(tuple(r[c] for c in columns) for r in versions)
+    assert rows(found) == rows(expected)
+    products = {r.product_id for r in found}
+    assert len(found) > len(products) == sum(r.current_flag for r in found)
+    assert len({r.product_scd_id for r in found}) == len(found)
+    # A full sync afterwards loads the other tables and leaves the products alone.
+    later = sync.WarehouseSync(spark, sync.source_tables(spark, sf_small), root, run_id="later")
+    added = {r.table_name: r.rows_added for r in later.run().collect()}
+    assert added["dim_product"] == 0 and added["fact_orders"] > 0
+    assert later.table("dim_product").count() == len(found)
+
+
 def test_month_partitions_read_back_alone(spark, sf_small):
     orders = _orders(spark, sf_small).distinct()
     path = tempfile.mkdtemp(prefix="gesso-parts-") + "/orders"
