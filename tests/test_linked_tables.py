@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from gesso.plans import loads, normalize, validate
+from gesso.plans import loads, normalize, validate, warehouse
 from tests.oracle import duckdb_rows, normalised
 
 PRODUCTS_SQL = f"""
@@ -32,10 +32,32 @@ def test_products_and_inventory_follow_the_feeds(spark, sf_small):
     assert normalised([tuple(r[c] for c in columns) for r in products]) == normalised(expected)
     assert len({r.product_id for r in products}) == len(products)
 
-    # Every stock line appears once for each product row that bears its name.
+    assert_stock_of_products(normalize.load_inventory_job(spark, sf_small).collect(), products,
+                             sf_small)
+
+
+def test_warehouse_inventory_follows_the_feed(spark, sf_small):
+    assert_stock_of_products(warehouse.build_fact_inventory_job(spark, sf_small).collect(),
+                             warehouse.build_dim_product_job(spark, sf_small).collect(), sf_small)
+
+
+def assert_stock_of_products(inventory, products, sf_small):
+    """Every stock line appears once for each product row that bears its name."""
     bearers = Counter(r.product_name for r in products)
-    inventory = normalize.load_inventory_job(spark, sf_small).collect()
     _, stock = duckdb_rows(sf_small, STOCK_SQL)
     found = Counter((r.product_name, r.quantity, r.location) for r in inventory)
     assert found == +Counter({tuple(line): bearers[line[0]] for line in stock})
     assert len({r.inventory_id for r in inventory}) == len(inventory)
+
+
+def test_integrity_report_lists_every_key_and_reference_without_violations(spark, sf_small):
+    report = warehouse.warehouse_integrity_report_job(spark, sf_small).collect()
+    assert {r.n_rows for r in report} == {0}
+    assert len({(r.table_name, r.rule, r.column_name) for r in report}) == len(report)
+    assert sum(r.rule == "primary_key" for r in report) == 9
+    assert {(r.table_name, r.column_name) for r in report if r.rule == "foreign_key"} == {
+        ("dim_product", "category_id"), ("dim_product", "supplier_id"),
+        ("fact_orders", "customer_id"), ("fact_orders", "product_id"),
+        ("fact_orders", "order_date_id"), ("fact_shipments", "order_id"),
+        ("fact_shipments", "shipment_date_id"), ("fact_inventory", "product_id")}
+    assert {"not_null", "width"} < {r.rule for r in report}
