@@ -3,7 +3,7 @@
 One run adds, parents before children, the source rows the warehouse lacks:
 categories, suppliers, products, customers and employees by business key,
 every new order or ship date, then orders, shipments and inventory by source
-id. Rows already in the warehouse never change. Source ids and warehouse ids
+id. A sync never changes rows already in the warehouse. Source ids and warehouse ids
 are generated independently, so references are remapped through business
 keys: a source id maps to its row's business key and that to the lowest
 warehouse id bearing it. Synced facts keep the source id as their key.
