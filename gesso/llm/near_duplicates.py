@@ -6,8 +6,11 @@ value j of the second, so 10 + 10 band values serve 100 tables: the number of
 minhashes grows with the square root of the number of tables.
 
 Texts with equal shingle sets are one record from the start. In every table
-bucket the records are paired with a few of its most connected members, never
-with one another, and every link is confirmed on the full shingle sets.
+bucket the records are first compared with a few of its most connected members,
+which joins most groups. Members that are still apart are compared with ever
+more of the others, until every two members of a bucket have been compared or
+are in one group. Records with too few shingles in common with all other groups
+together are left out of that. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from gesso.llm.common import WordTable, prepare, remembered, written
 from gesso.operators.graph import connected_components
@@ -27,7 +30,7 @@ from gesso.operators.graph import connected_components
 VALUES = 10     # band values in each of the two collections
 ROWS = 3        # minhashes in a band value
 HASHES = 2 * VALUES * ROWS
-HUBS = 6        # members of a bucket that the others are compared with
+HUBS = 6        # members of a bucket that the others are compared with first
 PERCENT = 85
 
 SETS = ("doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, "
@@ -118,20 +121,66 @@ def _members(records: DataFrame) -> DataFrame:
     return written(keys.join(shared, "key"), "minhash-buckets")
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """Distinct pairs (id, hub) of every bucket member with the bucket's most connected members.
+def _hubs(members: DataFrame, degrees: DataFrame, classes: int) -> DataFrame:
+    """(key, hub): in every bucket, the most connected member of each of so many hash classes.
 
     The text that copies were made from meets more records than the copies do
     and is therefore a hub wherever it occurs. Taking one hub from each of
     several hash classes gives different ones a chance.
     """
-    degrees = members.groupBy("id").agg(F.sum("n").alias("degree"))
-    in_class = lambda k: F.when(F.pmod(F.xxhash64("id"), F.lit(HUBS)) == k,
-                                F.struct("degree", (-F.col("id")).alias("id")))
-    hubs = members.join(degrees, "id").groupBy("key").agg(
-        F.array(*(F.max(in_class(k)) for k in range(HUBS))).alias("hubs"))
-    return (members.join(hubs, "key").select("id", F.explode("hubs").alias("hub"))
-            .select("id", (-F.col("hub.id")).alias("hub")).where("id != hub").distinct())
+    top = F.max(F.struct("degree", (-F.col("id")).alias("id"))).alias("top")
+    return (members.join(degrees, "id")
+            .groupBy("key", F.pmod(F.xxhash64("id"), F.lit(classes)).alias("class")).agg(top)
+            .select("key", (-F.col("top.id")).alias("hub")))
+
+
+@F.arrow_udf(ArrayType(IntegerType()))
+def _unpacked(sets: pa.Array) -> pa.Array:
+    """The shingle hashes of full sets."""
+    packed = sets.to_pylist()
+    ends = np.cumsum([0] + [len(x) // 4 for x in packed], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+
+
+def _in_open_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one group."""
+    apart = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("key"))
+    return members.join(apart, "key", "left_semi")
+
+
+def _still_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(key, id, component, n, reach): members that may be similar to one of another group.
+
+    ``reach`` counts a record's shingles that occur in any other group, which
+    is the most it can have in common with one record there. With the smallest
+    set of the bucket it bounds the similarity from above.
+    """
+    found = written(_in_open_buckets(
+        members.select("key", "id").join(groups, "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))), "open-buckets")
+    each = (found.select("id", "component").distinct()
+            .join(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "shingles"), "id")
+            .select("id", "component", "n", F.explode(_unpacked("shingles")).alias("shingle")))
+    common = (each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("shingle"))
+    reach = each.join(common, "shingle").groupBy("id", "n").agg(F.count("*").alias("reach"))
+    found = found.join(reach, "id")
+    least = found.groupBy("key").agg(F.min("n").alias("least"))
+    return written(_in_open_buckets(
+        found.join(least, "key")
+        .where(f"100 * reach >= {percent} * (n + greatest(least, reach) - reach)").drop("least")),
+        "members-apart")
+
+
+def _pairs_apart(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (id, hub) of different groups that their reach allows to be similar."""
+    own = members.select("key", F.col("id").alias("hub"), F.col("component").alias("h"),
+                         F.col("n").alias("m"), F.col("reach").alias("r"))
+    return (members.join(own.join(hubs, ["key", "hub"]), "key")
+            .where("component != h")
+            .where(f"100 * least(reach, r) >= {percent} * (n + m - least(reach, r))")
+            .select(F.least("id", "hub").alias("id"), F.greatest("id", "hub").alias("hub")).distinct())
 
 
 @F.arrow_udf(IntegerType())
@@ -176,15 +225,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 3, percent: int = PERCENT
     Two documents are linked if their sets have a Jaccard similarity of at
     least ``percent`` hundredths; a component is named by its smallest id. A
     text without words has an empty set and is linked with nothing. Each
-    record is first confirmed against its most similar hub; then all other
-    candidate pairs whose ends are still apart are.
+    record is first confirmed against its most similar hub, then all other pairs
+    with hubs whose ends are still apart are. A hub is then done with, and others
+    take its place, four times as many each time, until no bucket has members apart.
     """
     sets = shingle_sets(docs, size, doc_id, text)
     prints = ["n_shingles", "print_a", "print_b"]
     equal = (sets.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("id")))
     records = equal.select("id").join(sets.select(F.col("doc_id").alias("id"), "first", "second"),
                                       "id")
-    pairs = _with_both(_candidates(_members(records)), sets, "signature").withColumn(
+    members = _members(records)
+    degrees = written(members.groupBy("id").agg(F.sum("n").alias("degree")), "degrees")
+    hubs = written(_hubs(members, degrees, HUBS), "hubs")
+    pairs = members.join(hubs, "key").where("id != hub").select("id", "hub").distinct()
+    pairs = _with_both(pairs, sets, "signature").withColumn(
         "shared", _shared.asNondeterministic()("signature_a", "signature_b"))
     pairs = written(pairs.where(F.col("shared") >= least_shared(percent))
                     .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
@@ -197,8 +251,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 3, percent: int = PERCENT
     apart = (pairs.join(best, ["id", "hub"], "left_anti")
              .join(group_of("id", "g"), "id", "left").join(group_of("hub", "h"), "hub", "left")
              .where(F.coalesce("g", "id") != F.coalesce("h", "hub")).select("id", "hub"))
-    more = _confirmed(apart, sets, percent)
-    groups = _components(links.union(more))
+    links = links.union(_confirmed(apart, sets, percent))
+    groups = _components(links)
+    classes = HUBS
+    while True:
+        members = members.join(hubs.withColumnRenamed("hub", "id"), ["key", "id"], "left_anti")
+        members = _still_apart(members, groups, sets, percent)
+        if members.isEmpty():
+            break
+        classes *= 4
+        hubs = written(_hubs(members, degrees, classes), "hubs")
+        more = _confirmed(_pairs_apart(members, hubs, percent), sets, percent)
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = _components(links)
     return (sets.select("doc_id", *prints).join(equal, prints, "left")
             .join(groups, "id", "left")
             .select("doc_id", "n_shingles",

@@ -182,6 +182,27 @@ def test_near_duplicates_against_all_pairs(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_without_their_original(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(700):
+        copy = list(base)
+        for at in rng.sample(range(300), 5):
+            copy[at] = f"n{i}-{at}"
+        texts.append(copy)
+    sets = [{tuple(x[i:i + 3]) for i in range(298)} for x in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            common = len(a & sets[j])
+            if label[i] != label[j] and 100 * common >= 85 * (2 * 298 - common):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    found = near_duplicates.near_duplicate_groups(documents(spark, [" ".join(x) for x in texts]))
+    assert [x.component_id for x in found.orderBy("doc_id").collect()] == label
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav>menu</nav>
 <div class="cookie-notice">agree</div><article class="post-%d"><h1>Head &amp; more</h1><script>if (a<b) "</p>"</script>
 <p>One  <b>bo</b>ld<br>line</p><form>field</form><p>Two &lt;x&gt;<!-- gone --><div class="comments"><p>me too</p></div></article>
