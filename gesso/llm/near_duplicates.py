@@ -107,7 +107,10 @@ def shingle_sets(docs: DataFrame, size: int, doc_id: str = "doc_id", text: str =
 
 
 def least_shared(percent: int) -> int:
-    """Shared minhashes that all but one in about two thousand pairs of that similarity reach."""
+    """Shared minhashes that all but one in about two thousand pairs of that similarity reach.
+
+    Pairs below it are compared later, if their groups are still apart then.
+    """
     p = percent / 100
     return int(HASHES * p - 3.3 * (HASHES * p * (1 - p)) ** 0.5)
 
@@ -225,9 +228,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 3, percent: int = PERCENT
     Two documents are linked if their sets have a Jaccard similarity of at
     least ``percent`` hundredths; a component is named by its smallest id. A
     text without words has an empty set and is linked with nothing. Each
-    record is first confirmed against its most similar hub, then all other pairs
-    with hubs whose ends are still apart are. A hub is then done with, and others
-    take its place, four times as many each time, until no bucket has members apart.
+    record is first confirmed against the hub whose signature is most like its
+    own, then against other hubs with a like signature if the ends are still
+    apart. After that signatures no longer count: new hubs, eight times as many
+    each time, are confirmed against all members apart from them, until no
+    bucket has any.
     """
     sets = shingle_sets(docs, size, doc_id, text)
     prints = ["n_shingles", "print_a", "print_b"]
@@ -254,17 +259,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 3, percent: int = PERCENT
     links = links.union(_confirmed(apart, sets, percent))
     groups = _components(links)
     classes = HUBS
-    while True:
-        members = members.join(hubs.withColumnRenamed("hub", "id"), ["key", "id"], "left_anti")
-        members = _still_apart(members, groups, sets, percent)
-        if members.isEmpty():
-            break
-        classes *= 4
+    members = _still_apart(members, groups, sets, percent)
+    while not members.isEmpty():
+        classes *= 8
         hubs = written(_hubs(members, degrees, classes), "hubs")
         more = _confirmed(_pairs_apart(members, hubs, percent), sets, percent)
         if not more.isEmpty():
             links = links.union(more)
             groups = _components(links)
+        members = members.join(hubs.withColumnRenamed("hub", "id"), ["key", "id"], "left_anti")
+        members = _still_apart(members, groups, sets, percent)
     return (sets.select("doc_id", *prints).join(equal, prints, "left")
             .join(groups, "id", "left")
             .select("doc_id", "n_shingles",

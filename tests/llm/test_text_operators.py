@@ -203,6 +203,14 @@ def test_near_duplicates_without_their_original(spark):
     assert [x.component_id for x in found.orderBy("doc_id").collect()] == label
 
 
+def test_near_duplicates_with_unlike_signatures(spark):
+    rng = random.Random(9672)  # the two sets are 87 % similar but share only 40 of 60 minhashes
+    one = [f"w{rng.randrange(900)}" for _ in range(60)]
+    other = ["y", *one[1:20], "x", *one[21:]]
+    found = near_duplicates.near_duplicate_groups(documents(spark, [" ".join(one), " ".join(other)]))
+    assert {x.component_id for x in found.collect()} == {0}
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav>menu</nav>
 <div class="cookie-notice">agree</div><article class="post-%d"><h1>Head &amp; more</h1><script>if (a<b) "</p>"</script>
 <p>One  <b>bo</b>ld<br>line</p><form>field</form><p>Two &lt;x&gt;<!-- gone --><div class="comments"><p>me too</p></div></article>
