@@ -49,10 +49,11 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
                records_per_file: int = 8000) -> None:
     """Write every page as a capture to gzipped archives below ``path``.
 
-    A null page has an empty payload. Ids must be unique; ``date`` is the
-    capture time of the records.
+    A null page has an empty payload. Ids must be unique, and a page without one
+    fails with its address; ``date`` is the capture time of the records.
     """
-    own = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"),
+    missing = F.raise_error(F.concat(F.lit("a page has no id: "), F.coalesce(url, F.lit("no address"))))
+    own = pages.select(F.coalesce(page_id, missing).alias("id"), F.col(url).alias("url"),
                        F.coalesce(html, F.lit("")).alias("payload"))
     digests = own.select("id", base32_sha1(F.col("payload")).alias("digest"))
     # Only ids and digests meet here, so many copies of one payload stay small.

@@ -257,6 +257,13 @@ def test_archives_round_trip(spark, tmp_path):
         assert x.request.concurrent_to == x.metadata.concurrent_to == x.response.record_id
 
 
+def test_pages_without_id_are_not_lost_in_silence(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://h.example/1", "a"), (None, "http://h.example/2", "b")],
+                                  "page_id bigint, url string, html string")
+    with pytest.raises(Exception, match="a page has no id: http://h.example/2"):
+        warc.write_warc(pages, str(tmp_path / "warc"))
+
+
 def test_text_statistics_against_plain_counts():
     rng = random.Random(6)
     texts = ODD + ["".join(rng.choices(["a ", "b ", "c\n", "*", "é ", "\n", " "], k=60))
