@@ -164,9 +164,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
                     [{"lang": name, "at": at.astype("<i4").tobytes(),
                       "n": n.astype("<i4").tobytes()}])
 
-    # A hash range that holds about twice the rows wanted of each language, copies counted
+    # A hash range that holds about twice the texts wanted of each language, copies counted
     # once, so that a frequent language never gathers in one task.
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = rows.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n"))
     order = Window.partitionBy("lang").orderBy("h", "text")
     sample = (rows.join(F.broadcast(sizes), "lang").withColumn("h", F.xxhash64("text"))
               .where(F.pmod("h", F.lit(1 << 30)) * F.col("n") < (2 * rows_per_language) << 30)

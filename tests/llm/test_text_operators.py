@@ -321,6 +321,12 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     assert np.mean([x.lang_pred == language[x.doc_id] for x in found if x.held_out]) > 0.98
 
 
+def test_languages_of_few_texts_with_many_copies_are_learnt(spark):
+    texts = [("der hund und die katze", "de"), ("ein haus am see", "de")] * 400 + [("the dog", "en")]
+    labelled = spark.createDataFrame(texts, "text string, lang string")
+    assert languages.fit_languages(labelled, rows_per_language=4).languages == ["de", "en"]
+
+
 def test_texts_without_letters_have_no_language(spark):
     labelled = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"),
                                       (None, "de"), ("x", None)], "text string, lang string")
