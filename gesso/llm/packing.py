@@ -13,7 +13,7 @@ import os
 import uuid
 import zlib
 from bisect import bisect_left, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,9 +119,10 @@ def improve(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[
 
     def exchange(k: int) -> bool:
         """The exchange that fills bin k most, if any raises the sum."""
-        own = sorted(set(int(lengths[i]) for i in bins[k]))
+        held = Counter(int(lengths[i]) for i in bins[k])
+        own = sorted(held)
         gifts = [(0, ())] + [(x, (x,)) for x in own]
-        gifts += [(x + y, (x, y)) for a, x in enumerate(own) for y in own[a + 1:]]
+        gifts += [(x + y, (x, y)) for a, x in enumerate(own) for y in own[a + (held[x] == 1):]]
         room, best = size - fill[k], None
         for given, parts in gifts:
             at = bisect_left(known, given + room + 1) - 1
@@ -136,7 +137,9 @@ def improve(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[
             return False
         _, wanted, parts, other = best
         taken = next(i for i in bins[other] if lengths[i] == wanted)
-        given = [next(i for i in bins[k] if lengths[i] == x) for x in parts]
+        given = []
+        for x in parts:
+            given.append(next(i for i in bins[k] if lengths[i] == x and i not in given))
         take(other, taken)
         for i in given:
             take(k, i)
@@ -158,18 +161,39 @@ def pack(pieces: DataFrame, size: int, group_rows: int = 16_384) -> DataFrame:
     """Add ``sequence_id`` and the gapless ``offset`` of every piece in its sequence.
 
     Pieces are packed in groups of about ``group_rows``, so no task holds
-    more; each group ends with at most a few sequences that are not full.
+    more. The sequences that are not full are then taken apart and packed again
+    in fewer groups, until one group holds them all or they no longer get fewer.
     Whole pieces of ``size`` tokens are sequences of their own.
     """
     groups = max(1, -(-pieces.count() // group_rows))
-
+    found = _pack_groups(pieces, size, groups, 0)
+    done = []
+    while groups > 1:
+        found = written(found, "packed")
+        full = found.groupBy("sequence_id").agg(F.sum("length").alias("n")).where(F.col("n") == size)
+        rest = found.join(full, "sequence_id", "left_anti")
+        n = rest.count()
+        fewer = max(1, -(-n // group_rows))
+        if not n or fewer >= groups:
+            break
+        done.append(found.join(full, "sequence_id", "left_semi").select(found.columns))
+        first = found.agg(F.max("sequence_id")).first()[0] + 1
+        groups = fewer
+        found = _pack_groups(rest.select(pieces.columns), size, groups, first)
+    for one in done:
+        found = found.union(one)
+    return found
+
+
+def _pack_groups(pieces: DataFrame, size: int, groups: int, first: int) -> DataFrame:
+    """Pack each of so many hash groups by itself; sequences are numbered from ``first``."""
     def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece", "start", "ids_crc32"], ignore_index=True)
         lengths = rows["length"].to_numpy()
         bins = improve(best_fit(lengths, size), lengths, size)
         sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
         for k, members in enumerate(bins):
-            sequence[members] = k * groups + key[0]
+            sequence[members] = first + k * groups + key[0]
             offset[members] = np.cumsum(lengths[members]) - lengths[members]
         return rows.drop(columns="group").assign(sequence_id=sequence, offset=offset)
 

@@ -104,6 +104,19 @@ def test_packing_keeps_every_token_once(spark, vocabulary, tokenizer):
     assert len(sequences) <= -(-rows["length"].sum() // 64) + 1
 
 
+def test_underfull_sequences_of_all_groups_are_packed_again(spark):
+    rows = [(i, 0, 0, 10, i) for i in range(400)]
+    found = packing.pack(spark.createDataFrame(rows, packing.PIECES), 100, group_rows=40).collect()
+    assert sorted(x.doc_id for x in found) == list(range(400))
+    assert len({x.sequence_id for x in found}) == 40
+    assert len({(x.sequence_id, x.offset) for x in found}) == 400
+
+
+def test_two_pieces_of_one_length_are_exchanged():
+    lengths = np.array([9, 4, 10, 4, 7, 4, 2])
+    assert len(packing.improve(packing.best_fit(lengths, 20), lengths, 20)) == 2
+
+
 def test_local_search_empties_bins():
     lengths = np.array([6, 5, 5, 4, 4, 3, 3])  # fits three bins of ten only by exchanges
     bins = packing.improve([[0, 5], [1, 3], [2, 4], [6]], lengths, 10)
