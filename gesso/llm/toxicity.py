@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gesso.llm.common import WordTable, held_out, prepare, remembered
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16  # every passage of up to 17 words is whole in some window
 SIZE = 8        # hidden units of each direction
 INPUT = 8       # numbers of the word vector, and of the character vector
 GRAM = 4

@@ -382,6 +382,12 @@ def test_network_gradients_are_exact():
         values[at] = kept
 
 
+def test_passages_are_whole_in_some_window():
+    at, mask = toxicity.windows(200)
+    held = [set(x[m > 0]) for x, m in zip(at, mask, strict=True)]
+    assert all(any(set(range(i, i + 16)) <= x for x in held) for i in range(185))
+
+
 def test_toxic_words_are_found_anywhere():
     # Made-up texts: "vorgblat" and its forms stand for an insult.
     rng = random.Random(9)
