@@ -90,7 +90,8 @@ def best_path(found: list[tuple[tuple[str, ...], str, bool]]) -> str | None:
 
     Text counts fully for its own container and nine tenths as much with each
     container further out; text of links counts against it. Article and main
-    elements count double.
+    elements count double. Headings and short blocks beside the best container
+    belong to it: see ``widened``.
     """
     own: dict[tuple[str, ...], int] = defaultdict(int)
     for paths, text, link in found:
@@ -100,7 +101,30 @@ def best_path(found: list[tuple[tuple[str, ...], str, bool]]) -> str | None:
         for depth, path in enumerate(reversed(paths)):
             double = path.rpartition(">")[2].split(".")[0] in ("article", "main")
             scores[path] += n * 0.9 ** depth * (1 + double)
-    return max(scores, key=lambda x: (scores[x], -len(x), x), default=None)
+    best = max(scores, key=lambda x: (scores[x], -len(x), x), default=None)
+    return best and widened(best, found)
+
+
+def widened(path: str, found: list[tuple[tuple[str, ...], str, bool]]) -> str:
+    """The outermost parent that adds text to a path but no links.
+
+    An article or main element is never left. Other containers directly in the
+    page's body are taken for something else than the article.
+    """
+    kind = lambda x: x.rpartition(">")[2].split(".")[0]
+    parents = next(x[:x.index(path)] for x, *_ in found if path in x)
+    inner = path
+    for parent in reversed(parents):
+        if kind(inner) in ("article", "main"):
+            break
+        added = [(x, link) for x, text, link in found
+                 if parent in x and inner not in x and text.strip()]
+        if any(link or kind(parent) in ("html", "body") and x[-1] != parent for x, link in added):
+            break
+        inner = parent
+        if added:
+            path = parent
+    return path
 
 
 def main_text(html: str | None, path: str | None = None) -> str:

@@ -240,6 +240,13 @@ def test_main_text_leaves_surroundings_out(spark):
     assert found == {1: article, 2: article, 3: "", 4: "just text", 5: "odd page", 6: ""}
 
 
+def test_main_text_keeps_headings_of_plain_containers():
+    # Made-up page without article or main elements.
+    body = "long story " * 50
+    page = f"<body><div class='links'><a>one</a></div><div class='post'><h1>Head</h1><div class='body'>{body}</div><div>End</div></div>"
+    assert main_text.main_text(page) == f"Head {body}End"
+
+
 def test_hosts_vote_on_the_path(spark):
     # Made-up pages: on the last one an advert is longer than the story.
     page = lambda story, other: f"<body><div class='story'>{story}</div><div class='box'>{other}</div>"
