@@ -113,9 +113,10 @@ def _settle(docs: Column) -> Column:
 
 def _settled(docs: DataFrame, group: Column, seed: int) -> DataFrame:
     """Settle all documents of each source and group but for one at most."""
-    # Sizes are doubles within a group, which hold them exactly.
-    entry = F.struct(F.col("size").cast("double").alias("size"), _chance(seed, *IDENTITY).alias("luck"),
-                     "doc_id", "number", "documents", "part")
+    # Sizes are doubles within a group, which hold them exactly. Luck comes after the
+    # identity: were documents of one size sorted by it, the last ones would all be lucky.
+    entry = F.struct(F.col("size").cast("double").alias("size"), "doc_id", "number",
+                     _chance(seed, *IDENTITY).alias("luck"), "documents", "part")
     return written(
         docs.groupBy("source", group.alias("group"))
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("docs"))

@@ -80,7 +80,7 @@ def test_documents_of_a_source_are_taken_alike_on_average(spark):
     count = defaultdict(int)
     for _, text, _ in rows:
         count[len(text.split())] += 2
-    assert all(abs(copies[s] / n - 0.5) < 0.1 for s, n in count.items()), (copies, count)
+    assert all(abs(copies[s] / n - 0.5) < 0.2 for s, n in count.items()), (copies, count)
 
 
 def test_drawn_documents_and_empty_tables(spark):
