@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gesso.session import shared_dir
+from gesso.session import checkpointed
 
 _PID = "__key_pid"
 _POS = "__key_pos"
@@ -37,14 +37,12 @@ def dense_keys(df: DataFrame, key: str, order_by: Sequence[Column | str] | None
     the input order. ``start`` continues an existing numbering, for example
     the current maximum key of a dimension.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     order = _order_columns(df, order_by)
     # Without an explicit count adaptive execution may merge neighbouring
     # ranges of a small input; merged ranges stay contiguous and are sorted.
     ranged = (df.repartitionByRange(partitions, *order) if partitions
               else df.repartitionByRange(*order))
-    ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = checkpointed(ranged.sortWithinPartitions(*order))
     # monotonically_increasing_id = partition index << 33 | position in partition.
     tagged = (ranged.withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()

@@ -9,14 +9,18 @@ snapshot, so a rerun with the same feeds and seed yields the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gesso import schema
 from gesso.operators.checks import require_clean, table_report
 from gesso.plans import loads, validate
-from gesso.session import run_concurrently, run_dir
+from gesso.session import checkpointed, releasing, run_concurrently, run_dir
+from gesso.sources.feeds import (CATALOG_COLUMNS, PEOPLE_COLUMNS, file_names, stage_catalog,
+                                 stage_people, staged_schema)
 from gesso.sources.tables import count_tables, read_snapshot, read_table, write_snapshot
 
 DEFAULT_SEED = 42
@@ -32,12 +36,12 @@ class FeedInputs:
     @cached_property
     def typed(self) -> DataFrame:
         """Valid, typed catalog lines."""
-        return validate.typed_catalog(self.catalog).checkpoint(eager=True)
+        return checkpointed(validate.typed_catalog(self.catalog))
 
     @cached_property
     def people(self) -> DataFrame:
         """Valid people rows, text as staged."""
-        return validate.valid_people(self.raw_people).checkpoint(eager=True)
+        return checkpointed(validate.valid_people(self.raw_people))
 
 
 class OperationalLoad:
@@ -109,30 +113,69 @@ def operational(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {s.name: tables[s.name].select(*s.names) for s in schema.OPERATIONAL}
 
 
+def read_feeds(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The staged catalog and people feeds of a source folder, all text as declared."""
+    return (read_table(spark, source_dir, "catalog_feed", staged_schema(CATALOG_COLUMNS)),
+            read_table(spark, source_dir, "people_feed", staged_schema(PEOPLE_COLUMNS)))
+
+
 def normalize_feeds(spark: SparkSession, catalog: DataFrame, people: DataFrame, target: str,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Quarantine, build, check and write the operational snapshot to ``target``.
 
     Writes ``<target>/<table>`` for the eight tables and the quarantined lines
-    to ``<target>/_quarantine/{catalog,people}``. Returns (table_name,
-    row_count) of the rows written.
+    to ``<target>/_quarantine/{catalog,people}``; what was staged on the way is
+    deleted. Returns (table_name, row_count) of the rows written.
     """
-    tables = operational(normalize(catalog, people, seed))
-    require_clean(table_report(tables, schema.SPECS))
-    write_snapshot(tables, target)
-    write_snapshot({"_quarantine/catalog": validate.catalog_quarantine(catalog),
-                    "_quarantine/people": validate.people_quarantine(people)}, target)
+    with releasing(spark):
+        tables = operational(normalize(catalog, people, seed))
+        require_clean(table_report(tables, schema.SPECS))
+        write_snapshot(tables, target)
+        write_snapshot({"_quarantine/catalog": validate.catalog_quarantine(catalog),
+                        "_quarantine/people": validate.people_quarantine(people)}, target)
     return count_tables(read_snapshot(spark, target, schema.OPERATIONAL))
 
 
 def normalize_feeds_job(spark: SparkSession, source_dir: str, target: str | None = None,
                         seed: int = DEFAULT_SEED) -> DataFrame:
     """Run ``normalize_feeds`` over the staged feeds of a source folder."""
-    return normalize_feeds(spark, read_table(spark, source_dir, "catalog_feed"),
-                           read_table(spark, source_dir, "people_feed"),
+    return normalize_feeds(spark, *read_feeds(spark, source_dir),
                            target or run_dir(spark, "operational"), seed)
 
 
+def load_shop_from_csv(spark: SparkSession, catalog_paths: str | Sequence[str],
+                       people_paths: str | Sequence[str], target: str | None = None,
+                       seed: int = DEFAULT_SEED) -> DataFrame:
+    """Load the eight operational tables from the CSV files of both feeds.
+
+    Each argument is a file, a folder or a list of either. Writes what
+    ``normalize_feeds`` writes to ``target``, which must be new, and to
+    ``<target>/_files`` the account that it returns, a row for every file:
+    feed, source_file, records, rejected_records and loaded_records. A record
+    with a wrong field count fails the load before anything is written.
+    """
+    target = target or run_dir(spark, "shop")
+    with releasing(spark):
+        catalog, people = stage_catalog(spark, catalog_paths), stage_people(spark, people_paths)
+        normalize_feeds(spark, catalog, people, target, seed)
+        account = _files_account(spark, "catalog", catalog_paths, catalog, validate.catalog_reason())
+        account = account.unionByName(
+            _files_account(spark, "people", people_paths, people, validate.people_missing_column()))
+        write_snapshot({"_files": account}, target)
+    return spark.read.schema(account.schema).parquet(f"{target}/_files")
+
+
+def _files_account(spark: SparkSession, feed: str, paths: str | Sequence[str], staged: DataFrame,
+                   reason: Column) -> DataFrame:
+    """Records read, rejected and loaded for every file of a feed, also one with a header only."""
+    counts = staged.groupBy("source_file").agg(F.count(F.lit(1)).alias("records"),
+                                               F.count(reason).alias("rejected_records"))
+    return (file_names(spark, paths).join(counts, "source_file", "left")
+            .fillna(0, ["records", "rejected_records"])
+            .select(F.lit(feed).alias("feed"), "source_file", "records", "rejected_records",
+                    (F.col("records") - F.col("rejected_records")).alias("loaded_records")))
+
+
 def load_table_job(name: str):
     """A job returning one load's table (with its descriptive columns)."""
     columns = {
@@ -150,9 +193,7 @@ def load_table_job(name: str):
     }[name]
 
     def job(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-        load = OperationalLoad(read_table(spark, source_dir, "catalog_feed"),
-                               read_table(spark, source_dir, "people_feed"), seed)
-        return load.table(name).select(*columns)
+        return OperationalLoad(*read_feeds(spark, source_dir), seed).table(name).select(*columns)
 
     job.__name__ = f"load_{name}_job"
     job.__doc__ = f"Build the operational {name} table from the feeds of a source folder."

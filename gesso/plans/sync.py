@@ -31,7 +31,7 @@ from gesso.operators.keys import dense_keys
 from gesso.plans.audits import SOURCE_TABLES, read_source
 from gesso.plans.loads import with_date_parts
 from gesso.plans.product_history import HISTORY_START, apply_price_changes
-from gesso.session import run_concurrently, run_dir
+from gesso.session import checkpointed, run_concurrently, run_dir
 from gesso.sources.tables import CommittedStore, count_tables, read_table
 
 DEFAULT_AS_OF = "2024-12-31 00:00:00"
@@ -274,7 +274,7 @@ class WarehouseSync:
 
     def step(self, name: str) -> None:
         """Compute, check and append one table's new rows, all-or-nothing."""
-        rows = self.new_rows(name).checkpoint(eager=True)
+        rows = checkpointed(self.new_rows(name))
         self.check(name, rows)
         self.store.append(schema.SPECS[name], rows, self.run_id)
 
@@ -412,7 +412,7 @@ def version_products(sync: WarehouseSync, changes: DataFrame) -> None:
     every product by its name and add nothing for it.
     """
     spec = schema.SPECS["dim_product"]
-    versions = apply_price_changes(sync.table(spec.name), changes).checkpoint(eager=True)
+    versions = checkpointed(apply_price_changes(sync.table(spec.name), changes))
     require_clean(primary_key_violations(versions, spec.name, list(spec.primary_key)))
     sync.store.replace(spec, versions, f"v{uuid.uuid4().hex[:16]}")
 

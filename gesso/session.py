@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of sides
 # measured small, coalescing of small shuffle partitions, splitting of skewed
@@ -76,6 +79,39 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_STAGED: ContextVar[list[DataFrame] | None] = ContextVar("staged", default=None)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint a table now; a job that runs under ``releasing`` drops its files at its end."""
+    shared_dir(df.sparkSession)
+    out = df.checkpoint(eager=True)
+    staged = _STAGED.get()
+    if staged is not None:
+        staged.append(out)
+    return out
+
+
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """Own the checkpoints made inside the block and delete their files when it ends.
+
+    For jobs that write their results: nothing computed inside may be read
+    afterwards except from where it was written. Checkpoints of other jobs in
+    the same session stay.
+    """
+    staged: list[DataFrame] = []
+    token = _STAGED.set(staged)
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        for df in staged:
+            made = df._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+            if made.isDefined():
+                path = spark._jvm.org.apache.hadoop.fs.Path(made.get())
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def run_concurrently(tasks, max_workers: int = 4) -> list:
     """Run independent Spark actions from several threads and return their results.
@@ -90,5 +126,5 @@ def run_concurrently(tasks, max_workers: int = 4) -> list:
     if len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        futures = [pool.submit(copy_context().run, t) for t in tasks]
     return [f.result() for f in futures]

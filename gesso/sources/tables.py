@@ -15,14 +15,17 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gesso.schema import TableSpec
 from gesso.session import run_concurrently
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str,
+               schema: T.StructType | None = None) -> DataFrame:
+    """Read ``<root>/<name>.parquet``, with a declared schema if one is given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -72,3 +73,36 @@ def test_files_of_one_name_are_numbered_separately(spark):
         _write(folder, "c.csv", "x,y,z\n1,2,3\n4,5,6\n")
     rows = stage_csv(spark, folders, ["x", "y", "z"]).collect()
     assert sorted(r.line_no for r in rows) == [2, 2, 3, 3]
+
+
+def _csv(value):
+    if value is None:
+        return ""
+    return '"' + value.replace('"', '""') + '"' if value == "" or set(value) & set(',"\n\r ') else value
+
+
+@pytest.mark.parametrize("block", [500, 1 << 20])
+def test_records_with_line_breaks_survive_any_split(spark, block):
+    rng = random.Random(block)
+    texts = ["a", "", None, " b", "x\ny", "\n", 'say "hi"\n\nthere, you', "é\r\nz", '"', "tail\r", "1\n2\n3"]
+    files = {f"{name}.csv": [rng.choices(texts, k=3) for _ in range(400)] for name in "ab"}
+    folder = tempfile.mkdtemp(prefix="gesso-csv-")
+    for name, rows in files.items():
+        end = "\r\n" if name == "b.csv" else "\n"
+        _write(folder, name, end.join(['x,"y\nof two lines",z'] + [
+            ",".join(map(_csv, row)) for row in rows]), bom=True)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+    try:
+        found = stage_csv(spark, folder, ["x", "y", "z"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r.source_file, r.line_no, [r.x, r.y, r.z]) for r in found) == [
+        (name, i, row) for name, rows in files.items() for i, row in enumerate(rows, 2)]
+
+
+def test_a_quoted_field_that_never_ends_fails_the_load(spark):
+    folder = tempfile.mkdtemp(prefix="gesso-csv-")
+    _write(folder, "a.csv", 'x,y,z\n1,"2,3\n4,5,6\n')
+    with pytest.raises(ValueError, match="never ends"):
+        stage_csv(spark, folder, ["x", "y", "z"])
