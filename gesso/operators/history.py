@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gesso.functions.change import tracked_change
 from gesso.operators.keys import dense_keys
 from gesso.schema import OPEN_END
-from gesso.session import shared_dir
+from gesso.session import checkpointed
 
 START, END, CURRENT = "start_date", "end_date", "current_flag"
 
@@ -105,9 +105,8 @@ def apply_changes(versions: DataFrame, changes: DataFrame, key: str, version_key
                              F.lit(": "), F.col("__t").cast("string"))).cast("boolean")))
                      .select(key, *tracked, "__t", F.lit(1).alias("__kind"), "__seq"))
     # Both tables feed several branches below; each is computed once.
-    shared_dir(versions.sparkSession)
-    events = base_events.unionByName(change_events).checkpoint(eager=True)
-    numbered = _number_versions(events, key, tracked, null_safe).checkpoint(eager=True)
+    events = checkpointed(base_events.unionByName(change_events))
+    numbered = checkpointed(_number_versions(events, key, tracked, null_safe))
 
     # A version starts at its first event and holds the values of its last.
     last = F.max(F.struct("__t", "__kind", "__seq", *tracked))
@@ -244,3 +243,43 @@ def interval_audit(versions: DataFrame, key: str) -> DataFrame:
         F.count_if(F.coalesce(F.col("__gap"), F.lit(False))).alias("gaps"),
         F.count_if(F.coalesce(F.col("__overlap"), F.lit(False))).alias("overlaps"),
         F.count_if(F.coalesce(F.col("__inverted"), F.lit(False))).alias("inverted"))
+
+
+def apply_extracts(versions: DataFrame, extracts: DataFrame, key: str, version_key: str, at: str,
+                   tracked: Sequence[str]) -> DataFrame:
+    """Bring a versioned dimension up to date with full extracts of its source.
+
+    An extract has a row for each ``key`` with the values it found at the instant
+    ``at``. A key's first row opens a version, and so does every later row whose
+    ``tracked`` values differ from the row before it; nulls equal each other only.
+    A key that an extract lacks keeps its version. Repeated rows count once; of
+    several rows for one key and instant the greatest counts. ``versions`` may be
+    empty. A row older than its key's current version fails the job: it cannot
+    be placed any more.
+    """
+    current = versions.where(F.col(CURRENT))
+    rows = (current.select(key, F.col(START).alias("__t"), F.lit(0).alias("__kind"), version_key, *tracked)
+            .unionByName(extracts.select(key, F.col(at).alias("__t"), F.lit(1).alias("__kind"),
+                                         F.lit(None).cast("bigint").alias(version_key), *tracked)))
+    # A key has a row for each extract, so its rows fit one task; grouping keeps them there.
+    rows = (rows.repartition(key).groupBy(key, "__t", "__kind")
+            .agg(F.max(F.struct(version_key, *tracked)).alias("__row")).select(key, "__t", "__kind", "__row.*"))
+    in_time = Window.partitionBy(key).orderBy("__t", "__kind")
+    whole = Window.partitionBy(key)
+    began = F.max(F.when(F.col("__kind") == 0, F.col("__t"))).over(whole)
+    changed = tracked_change([(F.lag(c).over(in_time), F.col(c)) for c in tracked], null_safe=True)
+    late = F.raise_error(F.concat(F.lit("an extract predates the current version of "),
+                                  F.col(key).cast("string"), F.lit(": "), F.col("__t").cast("string")))
+    opened = (rows.withColumn("__began", began)
+              .withColumn("__opens", F.when(F.col("__t") < F.col("__began"), late.cast("boolean"))
+                          .otherwise((F.row_number().over(in_time) == 1) | changed))
+              .where("__opens"))
+    dated = checkpointed(
+        opened.withColumn("__next", F.lead("__t").over(in_time))
+        .select(version_key, key, *tracked, F.col("__t").alias(START),
+                F.coalesce("__next", open_end()).alias(END), F.col("__next").isNull().alias(CURRENT)))
+    top = versions.agg(F.coalesce(F.max(version_key), F.lit(0)).alias("m")).first()["m"]
+    fresh = dense_keys(dated.where(F.col(version_key).isNull()).drop(version_key), version_key,
+                       [key, START], start=int(top))
+    return (versions.where(~F.col(CURRENT)).unionByName(dated.where(F.col(version_key).isNotNull()))
+            .unionByName(fresh))

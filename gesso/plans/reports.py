@@ -263,15 +263,16 @@ def approx_order_amount_quantiles_job(spark: SparkSession, source_dir: str) -> D
                                                "src_categories"))
 
 
-def top_products_by_orders(orders: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` products by order rows (repeats counted), ties by lower id.
+def top_products_by_orders(orders: DataFrame, top: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``top`` products by order rows (repeats counted), estimated in bounded memory.
 
-    Counts are partial-aggregated per partition before the shuffle, so memory
-    per task stays bounded by the products it sees; the count is exact, well
-    inside any error bound, and only ``top`` rows leave the final top-n.
+    Every task keeps a frequent-items sketch of at most ``tracked`` products, and
+    only sketches are sent and merged. With 10,000 tracked products a count is off
+    by less than a thousandth of all rows; with fewer products than that it is exact.
     """
-    return (orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_orders"))
-            .orderBy(F.col("est_orders").desc(), F.col("product_id").asc()).limit(top))
+    found = orders.agg(F.expr(f"approx_top_k(product_id, {int(top)}, {int(tracked)})").alias("top"))
+    return (found.select(F.explode("top").alias("x"))
+            .select(F.col("x.item").alias("product_id"), F.col("x.count").alias("est_orders")))
 
 
 def approx_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -451,11 +452,6 @@ FROM l JOIN n ON l.supplier_name = n.supplier_name CROSS JOIN t
 GROUP BY l.supplier_name, n.supplier_records
 """
 
-TOP_PRODUCTS_BY_ORDERS_SQL = """
-SELECT product_id, COUNT(*) AS est_orders FROM src_orders
-GROUP BY 1 ORDER BY est_orders DESC, product_id LIMIT 20
-"""
-
 CUSTOMER_RETENTION_COHORTS_SQL = """
 WITH o AS (SELECT DISTINCT * FROM src_orders),
 f AS (SELECT customer_id, date_trunc('month', MIN(order_date)) AS cohort_month FROM o GROUP BY 1),

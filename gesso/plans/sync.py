@@ -10,28 +10,32 @@ warehouse id bearing it. Synced facts keep the source id as their key.
 
 Each table's new rows are checked (keys unique, references resolve) and
 appended all-or-nothing under the run's id (``sources.tables.CommittedStore``).
-A run that stopped part way is detected and resumed under the same id, so
-the tables it had finished are not appended twice and the rest are computed
-against exactly the state an uninterrupted run would have seen.
+A run first records the tables it was asked for and the source's row counts. If
+it stops part way, the next run asked for the same tables over a source of the
+same size resumes it under its id, so the tables it had finished are not appended
+twice and the rest are computed against exactly the state an uninterrupted run
+would have seen. Otherwise a new run starts, which finds everything still missing.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gesso import schema
-from gesso.operators.checks import foreign_key_violations, primary_key_violations, require_clean
+from gesso.operators.checks import (foreign_key_violations, primary_key_violations, require_clean,
+                                    table_report)
 from gesso.operators.history import open_end
 from gesso.operators.joins import anti_join_new, lowest_id_by
 from gesso.operators.keys import dense_keys
 from gesso.plans.audits import SOURCE_TABLES, read_source
 from gesso.plans.loads import with_date_parts
 from gesso.plans.product_history import HISTORY_START, apply_price_changes
-from gesso.session import checkpointed, run_concurrently, run_dir
+from gesso.session import checkpointed, releasing, run_concurrently, run_dir
 from gesso.sources.tables import CommittedStore, count_tables, read_table
 
 DEFAULT_AS_OF = "2024-12-31 00:00:00"
@@ -194,8 +198,8 @@ def _max(df: DataFrame, column: str) -> int:
 class WarehouseSync:
     """One sync run into the committed warehouse at ``root``.
 
-    Without ``run_id`` an unfinished earlier run is resumed under its id;
-    otherwise a new run starts.
+    Without ``run_id`` an unfinished earlier run for the same tables and source
+    rows is resumed under its id; otherwise a new run starts.
     """
 
     def __init__(self, spark: SparkSession, source: Mapping[str, DataFrame], root: str,
@@ -204,15 +208,27 @@ class WarehouseSync:
         self.source = {k: v for k, v in source.items()}
         self.store = CommittedStore(spark, root)
         self.as_of = as_of
-        self.run_id = run_id or self._unfinished_run() or f"r{uuid.uuid4().hex[:16]}"
-
-    def _unfinished_run(self) -> str | None:
-        tables_per_run: dict[str, set[str]] = {}
-        for table, run in self.store.commits():
-            tables_per_run.setdefault(run, set()).add(table)
-        unfinished = sorted(r for r, t in tables_per_run.items()
-                            if len(t) < len(ORDER) and r not in self.store.replacements())
-        return unfinished[0] if unfinished else None
+        self.run_id = run_id
+        self.began = False
+
+    def begin(self, *tables: str) -> None:
+        """Resume the unfinished run for ``tables`` (all if none are named) or record a new one."""
+        wanted = sorted(with_parents(tables or ORDER))
+        counts = {r["table_name"]: r["row_count"] for r in count_tables(self.source).collect()}
+        if self.run_id is None:
+            same = [r["run"] for r in self.store.runs() if r["tables"] == wanted
+                    and r["source_rows"] == counts
+                    and not all(self.store.is_committed(t, r["run"]) for t in wanted)]
+            self.run_id = min(same, default=None)
+        if self.run_id is None or self.run_id not in {r["run"] for r in self.store.runs()}:
+            self.run_id = self.run_id or f"r{uuid.uuid4().hex[:16]}"
+            self.store.begin_run(self.run_id, wanted, counts)
+        self.began = True
+
+    def source_rows(self) -> DataFrame:
+        """(table_name, row_count) of the source tables as this run found them."""
+        found = next(r["source_rows"] for r in self.store.runs() if r["run"] == self.run_id)
+        return self.spark.createDataFrame(sorted(found.items()), "table_name string, row_count bigint")
 
     def table(self, name: str) -> DataFrame:
         """The committed rows of a warehouse table."""
@@ -272,8 +288,14 @@ class WarehouseSync:
             report = report.unionByName(p)
         require_clean(report)
 
+    def require_whole(self) -> None:
+        """Check keys and references over all rows of the nine tables; fails on any violation."""
+        require_clean(table_report({n: self.table(n) for n in ORDER}, schema.SPECS))
+
     def step(self, name: str) -> None:
         """Compute, check and append one table's new rows, all-or-nothing."""
+        if not self.began:
+            self.begin()
         rows = checkpointed(self.new_rows(name))
         self.check(name, rows)
         self.store.append(schema.SPECS[name], rows, self.run_id)
@@ -287,9 +309,12 @@ class WarehouseSync:
         subset of a wave committed and a rerun finishes the rest.
         """
         wanted = with_parents(tables or ORDER)
+        if not self.began:
+            self.begin(*tables)
         pending = [n for n in self.pending() if n in wanted]
-        for wave in WAVES:
-            run_concurrently([lambda n=n: self.step(n) for n in wave if n in pending])
+        with releasing(self.spark):
+            for wave in WAVES:
+                run_concurrently([lambda n=n: self.step(n) for n in wave if n in pending])
         return self.rows_added()
 
     def added(self, name: str) -> DataFrame:
@@ -403,6 +428,40 @@ def sync_fact_inventory_job(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("inventory_id", "product_id", "product_name", "quantity", "location"))
 
 
+# ------------------------------------------------------ changed shipments
+def refresh_shipments(sync: WarehouseSync) -> DataFrame:
+    """Bring the shipments fact in line with the source, changed rows included.
+
+    A sync only adds shipments; this also gives rows whose order, date or status
+    changed at the source its values, after syncing the orders and dates they need.
+    Shipments that the source no longer has, or no longer dates, stay as they are.
+    If anything changed, the fact is committed as a new snapshot in place of the
+    old one. Returns every shipment with ``change``: added, updated or unchanged.
+    """
+    sync.run("fact_orders")
+    spec = schema.SPECS["fact_shipments"]
+    held, dates = sync.table(spec.name), sync.table("dim_date")
+    values = [c for c in spec.names if c != "shipment_id"]
+    now = new_shipments(sync.source["shipments"], sync.table("fact_orders"), dates, held.limit(0))
+    both = (held.select("shipment_id", F.struct(*values).alias("old"))
+            .join(now.select("shipment_id", F.struct(*values).alias("new")), "shipment_id", "full"))
+    change = (F.when(F.col("old").isNull(), "added")
+              .when(F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")), "updated")
+              .otherwise("unchanged"))
+    merged = checkpointed(both.select("shipment_id", F.coalesce("new", "old").alias("row"),
+                                      change.alias("change")).select("shipment_id", "row.*", "change"))
+    if not merged.where("change != 'unchanged'").isEmpty():
+        checks = primary_key_violations(merged, spec.name, list(spec.primary_key))
+        for fk in spec.foreign_keys:
+            checks = checks.unionByName(foreign_key_violations(
+                merged, spec.name, fk.column, sync.table(fk.parent), fk.parent, fk.parent_column))
+        require_clean(checks)
+        sync.store.replace(spec, merged, f"s{uuid.uuid4().hex[:16]}")
+    dates = dates.select(F.col("date_id").alias("shipment_date_id"), F.col("date").alias("shipment_date"))
+    return (merged.join(dates, "shipment_date_id", "left")
+            .select("shipment_id", "order_id", "shipment_date", "status", "change"))
+
+
 # --------------------------------------------------------- price history
 def version_products(sync: WarehouseSync, changes: DataFrame) -> None:
     """Apply price changes to the warehouse's product dimension as type 2 versions.
@@ -538,26 +597,32 @@ def compare_warehouses(incremental: WarehouseSync, full: WarehouseSync) -> DataF
 
 # ------------------------------------------------- partitioned fact orders
 def write_orders_by_month(orders: DataFrame, path: str) -> None:
-    """Write orders partitioned by order year and month, replacing earlier contents.
+    """Write orders partitioned by order year and month.
 
-    Rebalancing gathers a month's rows but splits a large month over several tasks.
+    The months among ``orders`` are replaced as a whole and all others stay, so a
+    change costs only its months. Rebalancing gathers a month's rows but splits a
+    large month over several tasks.
     """
     (orders.withColumn("year", F.year("order_date")).withColumn("month", F.month("order_date"))
      .hint("rebalance", F.col("year"), F.col("month"))
-     .write.mode("overwrite").partitionBy("year", "month").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(path))
 
 
-def read_month(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
+def in_month(orders: DataFrame, year: int, month: int) -> DataFrame:
     """One month of a month-partitioned table; only that partition's files are read."""
-    return spark.read.parquet(path).where((F.col("year") == year) & (F.col("month") == month))
+    return orders.where((F.col("year") == year) & (F.col("month") == month))
 
 
 def partition_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Rows and revenue per (year, month) partition of a written orders table."""
-    return (spark.read.parquet(path).groupBy("year", "month")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.sum("total_amount").cast("decimal(20,2)").alias("revenue"))
-            .select(F.col("year").cast("int"), F.col("month").cast("int"), "rows", "revenue"))
+    """Rows and revenue of every month of a written orders table, each month read alone."""
+    orders = spark.read.parquet(path)
+    months = orders.select("year", "month").distinct().orderBy("year", "month").collect()
+    parts = [in_month(orders, *m).agg(F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue"))
+             .select(F.lit(m["year"]).alias("year"), F.lit(m["month"]).alias("month"), "rows",
+                     F.col("revenue").cast("decimal(20,2)").alias("revenue")) for m in months]
+    empty = spark.createDataFrame([], "year int, month int, rows bigint, revenue decimal(20,2)")
+    return reduce(DataFrame.unionByName, parts) if parts else empty
 
 
 def write_partitioned_fact_orders_job(spark: SparkSession, source_dir: str,

@@ -194,6 +194,16 @@ WAREHOUSE = (DIM_CATEGORY, DIM_SUPPLIER, DIM_PRODUCT, DIM_CUSTOMER, DIM_EMPLOYEE
 
 SPECS = {s.name: s for s in OPERATIONAL + WAREHOUSE}
 
+# Customers as type 2 history, kept by itself: the warehouse's facts refer to DIM_CUSTOMER.
+CUSTOMER_HISTORY = TableSpec(
+    "dim_customer_history",
+    (_id("customer_scd_id"), *CUSTOMERS.columns, Col("start_date", "timestamp_ntz"),
+     Col("end_date", "timestamp_ntz"), Col("current_flag", "boolean", default=True)),
+    ("customer_scd_id",),
+)
+APPLIED_EXTRACTS = TableSpec(
+    "applied_extracts", (Col("extracted_at", "timestamp_ntz", nullable=False),), ("extracted_at",))
+
 # ------------------------------------------------------ source extracts (typed)
 # The operational database's extracts carry the operational tables' shapes;
 # the file names add a ``src_`` prefix.

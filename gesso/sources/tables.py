@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,6 +108,8 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+# What a run was asked for and how many rows each source table had when it began.
+RUN = "run string, tables array<string>, source_rows map<string, bigint>"
 # A commit record; ``replaced_by`` names the run whose snapshot took this run's place.
 COMMIT = "table string, run string, replaced_by string"
 
@@ -125,13 +127,24 @@ class CommittedStore:
         self._known: set[tuple[str, str]] | None = None
         self._replaced: dict[tuple[str, str], str] = {}
 
-    def _commits(self) -> DataFrame | None:
+    def _records(self, schema: str, folder: str) -> list[Row]:
+        """Small records of the store; none if nothing has been written yet."""
         try:
-            return self.spark.read.schema(COMMIT).parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}").collect()
         except AnalysisException as error:
             if not is_missing(error):
                 raise
-            return None
+            return []
+
+    def begin_run(self, run_id: str, tables: Iterable[str], source_rows: Mapping[str, int]) -> None:
+        """Record what a run is going to load, before it loads anything."""
+        record = [(run_id, sorted(tables), dict(source_rows))]
+        self.spark.createDataFrame(record, RUN).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/_runs/entry={run_id}")
+
+    def runs(self) -> list[Row]:
+        """Records of all runs begun: run, tables and source_rows."""
+        return self._records(RUN, "_runs")
 
     def commits(self) -> set[tuple[str, str]]:
         """All (table, run) commit records, read once per store object.
@@ -140,8 +153,7 @@ class CommittedStore:
         object, which records them here as well.
         """
         if self._known is None:
-            records = self._commits()
-            rows = [] if records is None else records.distinct().collect()
+            rows = self._records(COMMIT, "_commits")
             self._known = {(r["table"], r["run"]) for r in rows}
             self._replaced = {(r["table"], r["run"]): r["replaced_by"] for r in rows
                               if r["replaced_by"] is not None}

@@ -147,6 +147,56 @@ def test_sync_of_one_table_commits_only_its_parents(spark, sf_small):
         "dim_category", "dim_supplier", "dim_product", "fact_inventory"}
 
 
+def test_full_sync_after_a_single_table_finds_new_rows(spark, sf_small):
+    source, root = sync.source_tables(spark, sf_small), tempfile.mkdtemp(prefix="gesso-wh-") + "/wh"
+    few = source | {"products": source["products"].where("product_id % 2 = 0")}
+    sync.WarehouseSync(spark, few, root).run("dim_product")
+    run = sync.WarehouseSync(spark, source, root)
+    run.run()
+    run.require_whole()
+    once = {r.table_name: r.rows_added for r in sync.sync_warehouse_job(spark, sf_small).collect()}
+    assert {n: run.table(n).count() for n in sync.ORDER} == once
+    assert {r.table_name: r.row_count for r in run.source_rows().collect()} == {
+        name: df.count() for name, df in source.items()}
+
+
+def test_only_the_same_request_resumes_a_stopped_run(spark, sf_small):
+    source, root = sync.source_tables(spark, sf_small), tempfile.mkdtemp(prefix="gesso-wh-") + "/wh"
+    stopped = sync.WarehouseSync(spark, source, root)
+    stopped.step("dim_category")
+
+    def resumed(source, *tables):
+        run = sync.WarehouseSync(spark, source, root)
+        run.begin(*tables)
+        return run.run_id == stopped.run_id
+
+    assert resumed(source)
+    assert not resumed(source, "dim_category")
+    assert not resumed(source | {"employees": source["employees"].limit(1)})
+
+
+def test_refresh_updates_changed_shipments(spark, sf_small):
+    source, root = sync.source_tables(spark, sf_small), tempfile.mkdtemp(prefix="gesso-wh-") + "/wh"
+    old = (source["shipments"].where("shipment_id % 3 > 0")
+           .withColumn("status", F.when(F.col("shipment_id") % 3 == 1, "Pending").otherwise(F.col("status"))))
+    sync.WarehouseSync(spark, source | {"shipments": old}, root).run("fact_shipments")
+    found = sync.refresh_shipments(sync.WarehouseSync(spark, source, root)).collect()
+    expected = {r.shipment_id: r for r in sync.sync_fact_shipments_job(spark, sf_small).collect()}
+    assert len(found) == len(expected)
+    for r in found:
+        e = expected[r.shipment_id]
+        assert tuple(r)[:4] == tuple(e)
+        assert r.change == ("added" if r.shipment_id % 3 == 0 else
+                            "updated" if r.shipment_id % 3 == 1 and e.status != "Pending" else "unchanged")
+    assert {r.change for r in found} == {"added", "updated", "unchanged"}
+
+    again = sync.WarehouseSync(spark, source, root)
+    assert {r.change for r in sync.refresh_shipments(again).collect()} == {"unchanged"}
+    again.require_whole()
+    later = sync.WarehouseSync(spark, source, root)
+    assert {r.table_name: r.rows_added for r in later.run().collect()}["fact_shipments"] == 0
+
+
 def test_warehouse_keeps_price_history_through_a_later_sync(spark, sf_small):
     root = tempfile.mkdtemp(prefix="gesso-wh-") + "/wh"
     found = sync.version_warehouse_products_job(spark, sf_small, root).collect()
@@ -174,9 +224,21 @@ def test_month_partitions_read_back_alone(spark, sf_small):
     sync.write_orders_by_month(orders, path)
     summary = {(r.year, r.month): r.rows for r in sync.partition_summary(spark, path).collect()}
     assert sum(summary.values()) == orders.count()
-    one = sync.read_month(spark, path, 2023, 5)
+    one = sync.in_month(spark.read.parquet(path), 2023, 5)
     assert one.count() == summary[(2023, 5)]
     assert one.where((F.year("order_date") != 2023) | (F.month("order_date") != 5)).count() == 0
+    assert {"year=2023/month=5" in f for f in one.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]} == {True}
+
+    # Two changed months are replaced; the files of the others stay.
+    files = lambda: {f for f in spark.read.parquet(path).inputFiles()}
+    before = files()
+    changed = orders.where("order_date between '2023-05-02' and '2023-06-29'")
+    sync.write_orders_by_month(changed, path)
+    assert {f.split("year=")[1][:12] for f in before ^ files()} == {"2023/month=5", "2023/month=6"}
+    after = {(r.year, r.month): r.rows for r in sync.partition_summary(spark, path).collect()}
+    assert after[2023, 5] + after[2023, 6] == changed.count()
+    assert {m: n for m, n in after.items() if m not in ((2023, 5), (2023, 6))} == {
+        m: n for m, n in summary.items() if m not in ((2023, 5), (2023, 6))}
 
 
 def test_forecast_beats_seasonal_naive_on_held_out_year(spark, sf_mid):
