@@ -110,13 +110,13 @@ def profile_columns(df: DataFrame, columns) -> DataFrame:
 
     The columns are unpivoted to (column_name, value) and counted per value
     first, so the exact distinct counts come from one partially aggregated
-    shuffle instead of one per column.
+    shuffle instead of one per column. Without rows every count is 0.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in columns])).alias("cell")).select("cell.column_name", "cell.value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce(F.sum(F.when(trim_ws("value") == "", F.col("n"))), F.lit(0)).cast("bigint").alias("blanks"),
@@ -124,6 +124,8 @@ def profile_columns(df: DataFrame, columns) -> DataFrame:
         .alias("leading_space"),
         F.count("value").cast("bigint").alias("distinct_values"),
         F.max(F.length("value")).cast("int").alias("max_length"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0, [c for c in found.columns if c != "max_length"])
 
 
 def catalog_feed_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
