@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gesso.session import run_dir
 
 ROWS_PER_BATCH = 1000
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare(spark: SparkSession) -> None:
@@ -29,11 +30,18 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared folder once and read it back.
 
     Later steps then read only the columns they need, and a lost executor
-    costs no recomputation of what came before.
+    costs no recomputation of what came before. Nothing reads the shuffle files of
+    the write again, so Spark deletes them at its end instead of whenever the driver
+    next collects garbage.
     """
-    path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, label)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def free_name(df: DataFrame, name: str) -> str:
