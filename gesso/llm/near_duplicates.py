@@ -138,13 +138,27 @@ def _hubs(members: DataFrame, degrees: DataFrame, classes: int) -> DataFrame:
 
 
 @F.arrow_udf(ArrayType(IntegerType()))
-def _unpacked(sets: pa.Array) -> pa.Array:
-    """The shingle hashes of full sets."""
-    packed = sets.to_pylist()
+def _unpacked(sets: pa.Array, most: pa.Array) -> pa.Array:
+    """The shingle hashes of full sets, the smallest ``most`` of each."""
+    packed = [x[:4 * n] for x, n in zip(sets.to_pylist(), most.to_pylist(), strict=True)]
     ends = np.cumsum([0] + [len(x) // 4 for x in packed], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
 
+def _reach(members: DataFrame, sets: DataFrame, most: str) -> DataFrame:
+    """(id, n, reach): how many of a record's smallest ``most`` shingles any other group has among its own.
+
+    Records that reach none are left out.
+    """
+    each = (members.select("id", "component").distinct()
+            .join(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "shingles"), "id")
+            .select("id", "component", "n",
+                    F.explode(_unpacked("shingles", F.expr(most).cast("long"))).alias("shingle")))
+    common = (each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("shingle"))
+    return each.join(common, "shingle").groupBy("id", "n").agg(F.count("*").alias("reach"))
+
+
 def _in_open_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that hold more than one group."""
     apart = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -155,20 +169,18 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
 def _still_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(key, id, component, n, reach): members that may be similar to one of another group.
 
-    ``reach`` counts a record's shingles that occur in any other group, which
+    Two sets that are similar enough have more in common than either lacks, so
+    they share one of their smallest shingles already: those few are compared
+    first. ``reach`` counts a record's shingles that occur in any other group, which
     is the most it can have in common with one record there. With the smallest
     set of the bucket it bounds the similarity from above.
     """
     found = written(_in_open_buckets(
         members.select("key", "id").join(groups, "id", "left")
         .withColumn("component", F.coalesce("component", "id"))), "open-buckets")
-    each = (found.select("id", "component").distinct()
-            .join(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "shingles"), "id")
-            .select("id", "component", "n", F.explode(_unpacked("shingles")).alias("shingle")))
-    common = (each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("low < high").select("shingle"))
-    reach = each.join(common, "shingle").groupBy("id", "n").agg(F.count("*").alias("reach"))
-    found = found.join(reach, "id")
+    first = f"n - (n * {percent} + 99) div 100 + 1"
+    found = written(_in_open_buckets(found.join(_reach(found, sets, first).select("id"), "id")), "like-starts")
+    found = found.join(_reach(found, sets, "n"), "id")
     least = found.groupBy("key").agg(F.min("n").alias("least"))
     return written(_in_open_buckets(
         found.join(least, "key")
