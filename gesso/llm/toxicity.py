@@ -1,7 +1,7 @@
 """Toxicity by a small bidirectional gated recurrent network with attention pooling.
 
-Every word enters as two inputs, a vector for the word and the mean vector of
-its character n-grams, so inflected and unseen forms of an insult are still
+Every word enters as two inputs, a vector for the word and one for the most telling
+of its character n-grams, so inflected and unseen forms of an insult are still
 recognised by their stem. A text is scored over all overlapping windows of
 words and takes the highest window's score. The network is trained in numpy on
 a bounded sample of labelled rows; at scoring time the inputs' part of the
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,12 +21,14 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gesso.llm.common import WordTable, held_out, prepare, remembered
+from gesso.llm.common import Memory, WordTable, held_out, prepare, remembered
 
 WINDOW, STRIDE = 32, 16  # every passage of up to 17 words is whole in some window
 SIZE = 8        # hidden units of each direction
 INPUT = 8       # numbers of the word vector, and of the character vector
-GRAM = 4
+GRAMS = 4, 6, 8  # characters in an n-gram, with the marks of a word's start and end
+PRIOR = 4       # texts of the usual share of toxic ones added to every word's and n-gram's counts
+SURE = 4.0      # log odds times the root of the number of texts, below which a feature may be chance
 _LETTERS = regex.compile(r"[\p{L}\p{M}]+")
 
 
@@ -36,7 +39,12 @@ def plain(word: str) -> str:
 
 def grams_of(word: str) -> list[str]:
     marked = f"^{word}$"
-    return [marked[i:i + GRAM] for i in range(max(1, len(marked) - GRAM + 1))]
+    return [marked[i:i + n] for n in GRAMS for i in range(len(marked) - n + 1)]
+
+
+def telling(word: str, grams: dict[str, int]) -> int:
+    """The number of the word's most telling n-gram, the lowest of those known; 0 without any."""
+    return min((grams[x] for x in grams_of(word) if x in grams), default=0)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -94,7 +102,7 @@ def pooled(states: np.ndarray, mask: np.ndarray, v: np.ndarray) -> tuple[np.ndar
 
 @dataclass
 class Network:
-    """Vocabularies and parameters; ``scale`` and ``shift`` turn the highest score into log odds."""
+    """Vocabularies, n-grams from the most telling on, and parameters; ``scale`` and ``shift`` turn the highest score into log odds."""
 
     words: dict[str, int]
     grams: dict[str, int]
@@ -115,9 +123,7 @@ class Network:
 
         def row(word: str) -> np.ndarray:
             word = plain(word)
-            out = by_word[self.words.get(word, 0)]
-            known = [grams[x] for x in grams_of(word) if x in grams]
-            return out + np.add.reduce(by_gram[known]) / len(known) if known else out
+            return by_word[self.words.get(word, 0)] + by_gram[telling(word, grams)]
 
         return WordTable(row, 6 * SIZE, limit=300_000)
 
@@ -171,56 +177,51 @@ def windows(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum(at, n - 1), at < n
 
 
-def _vocabularies(texts: list[list[str]], labels: np.ndarray, size: int
-                  ) -> tuple[dict[str, int], dict[str, int], dict[str, float]]:
-    """Words and n-grams most associated with either label, and each word's log odds."""
+def _log_odds(texts: Iterable[set[str]], labels: np.ndarray, size: int) -> dict[str, float]:
+    """The features most associated with either label, and by how much, the most toxic first."""
     bad, all_ = Counter(), Counter()
-    for words, label in zip(texts, labels, strict=True):
-        found = set(words)
+    for found, label in zip(texts, labels, strict=True):
         all_.update(found)
         if label:
             bad.update(found)
     share = max(labels.sum(), 1) / max(len(labels), 1)
+    odds = {x: float(np.log((bad[x] + PRIOR * share) / (n + PRIOR) / share))
+            for x, n in all_.items() if n > 2}
+    weight = {x: abs(v) * all_[x] ** 0.5 for x, v in odds.items()}
+    best = sorted((x for x, v in weight.items() if v > SURE), key=lambda x: (-weight[x], x))[:size]
+    return {x: odds[x] for x in sorted(best, key=lambda x: (-odds[x], x))}
+
 
-    def chosen(bad: Counter, all_: Counter) -> tuple[dict[str, int], dict[str, float]]:
-        odds = {x: np.log((bad[x] + share) / (n + 1) / share) for x, n in all_.items() if n > 2}
-        best = sorted(odds, key=lambda x: (-abs(odds[x]) * np.sqrt(all_[x]), x))[:size]
-        return {x: i + 1 for i, x in enumerate(best)}, odds
-
-    words, _ = chosen(bad, all_)
-    gram_bad, gram_all = Counter(), Counter()
-    for word, n in all_.items():
-        for gram in set(grams_of(word)):
-            gram_all[gram] += n
-            if word in bad:
-                gram_bad[gram] += bad[word]
-    grams, odds = chosen(gram_bad, gram_all)
-    evidence = {word: max((odds.get(x, 0.0) for x in grams_of(word)), default=0.0) for word in all_}
-    return words, grams, evidence
-
-
-def train(texts: list[str], labels: np.ndarray, vocabulary: int = 6000, epochs: int = 8,
-          batch: int = 128, rate: float = 0.01) -> Network:
+def train(texts: list[str], labels: np.ndarray, vocabulary: int = 6000, epochs: int = 4,
+          batch: int = 128, rate: float = 0.01, least_steps: int = 150, text_windows: int = 3
+          ) -> Network:
     """Train on labelled texts.
 
     A toxic text is toxic somewhere: its windows with the strongest evidence
-    by word odds stand for it. Clean texts give their most suspicious window
-    and some at random. A fifth of the texts is kept to scale the scores.
+    by word odds stand for it, at most ``text_windows`` of them. Clean texts give
+    their most suspicious window and one at random. The first number of every word
+    and n-gram vector starts at its log odds, so a few examples are enough; small
+    samples are gone through more often, for ``least_steps`` steps in all. A fifth
+    of the texts is kept to scale the scores.
     """
     rng = np.random.default_rng(11)
     same: dict[str, str] = {}  # one string for every distinct word keeps the driver small
     split = [[same.setdefault(x, x) for x in map(plain, text.lower().split())] for text in texts]
     fold = np.arange(len(texts)) % 5 == 0
     own = [i for i in range(len(texts)) if split[i] and not fold[i]]
-    words, grams, evidence = _vocabularies([split[i] for i in own], labels[own], vocabulary)
+    word_odds = _log_odds((set(split[i]) for i in own), labels[own], vocabulary)
+    gram_odds = _log_odds(({g for x in set(split[i]) for g in grams_of(x)} for i in own), labels[own],
+                          vocabulary)
+    evidence = Memory(lambda x: max(word_odds.get(x, 0.0), 0.0, *(gram_odds.get(g, 0.0) for g in grams_of(x))))
+    words, grams = ({x: i + 1 for i, x in enumerate(odds)} for odds in (word_odds, gram_odds))
     number = {"": 0}
     examples, targets = [], []
     for i in own:
         at, mask = windows(len(split[i]))
-        proof = np.array([evidence.get(x, 0.0) for x in split[i]])
+        proof = np.array([evidence[x] for x in split[i]])
         top = np.where(mask, proof[at], -9.0).max(axis=1)
         if labels[i]:
-            chosen = np.flatnonzero(top >= top.max() - 0.3)[:3]
+            chosen = np.flatnonzero(top >= top.max() - 0.3)[:text_windows]
         else:
             chosen = np.unique(np.append(rng.integers(len(at), size=1), top.argmax()))
         for k in chosen:
@@ -228,32 +229,30 @@ def train(texts: list[str], labels: np.ndarray, vocabulary: int = 6000, epochs:
                              for j, on in zip(at[k], mask[k])])
             targets.append(labels[i])
     examples, targets = np.array(examples).reshape(-1, WINDOW), np.array(targets, np.float32)
-    known = [[grams[x] for x in grams_of(word) if x in grams][:24] for word in number]
-    gram_at = np.zeros((len(number), max([1, *map(len, known)])), np.int64)
-    for row, found in zip(gram_at, known):
-        row[:len(found)] = found
-    n_grams = np.maximum((gram_at > 0).sum(axis=1), 1)[:, None].astype(np.float32)
+    gram_at = np.array([telling(x, grams) for x in number])
     word_at = np.array([words.get(x, 0) for x in number])
 
     normal = lambda *shape: (rng.standard_normal(shape) * 0.3).astype(np.float32)
-    p = {"word": normal(len(words) + 1, INPUT), "gram": normal(len(grams) + 1, INPUT),
+    p = {"word": normal(len(words) + 1, INPUT) / 10, "gram": normal(len(grams) + 1, INPUT) / 10,
          "wf": normal(2 * INPUT, 3 * SIZE), "wb": normal(2 * INPUT, 3 * SIZE),
          "bf": np.zeros(3 * SIZE, np.float32), "bb": np.zeros(3 * SIZE, np.float32),
          "uf": normal(SIZE, 3 * SIZE), "ub": normal(SIZE, 3 * SIZE),
          "v": normal(2 * SIZE), "out": normal(2 * SIZE), "bias": np.zeros(1, np.float32)}
+    p["word"][1:, 0], p["gram"][1:, 0] = list(word_odds.values()), list(gram_odds.values())
     p["word"][0] = p["gram"][0] = 0
     first = {k: np.zeros_like(x) for k, x in p.items()}
     second = {k: np.zeros_like(x) for k, x in p.items()}
     weight = np.where(targets > 0, min(8.0, (targets == 0).sum() / max(targets.sum(), 1)), 1.0)
     step = 0
+    if len(targets):
+        epochs = max(epochs, -(-least_steps // -(-len(targets) // batch)))
     for epoch in range(epochs if len(targets) and targets.min() < targets.max() else 0):
         order = rng.permutation(len(targets))
         for start in range(0, len(order), batch):
             rows = order[start:start + batch]
             step += 1
-            grads = _gradients(p, examples[rows], targets[rows], weight[rows], word_at, gram_at,
-                               n_grams)
-            now = rate * (0.5 ** (epoch // 3))
+            grads = _gradients(p, examples[rows], targets[rows], weight[rows], word_at, gram_at)
+            now = rate * 0.5 ** (3 * epoch // epochs)
             for k, g in grads.items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
@@ -268,14 +267,13 @@ def train(texts: list[str], labels: np.ndarray, vocabulary: int = 6000, epochs:
 
 
 def _gradients(p: dict, index: np.ndarray, target: np.ndarray, weight: np.ndarray,
-               word_at: np.ndarray, gram_at: np.ndarray, n_grams: np.ndarray) -> dict:
+               word_at: np.ndarray, gram_at: np.ndarray) -> dict:
     """Gradients of the weighted log loss over a batch of windows of word numbers (-1: none)."""
     mask = (index.T >= 0).astype(np.float32)
     index = np.maximum(index.T, 0)
     distinct, place = np.unique(index, return_inverse=True)
     place = place.reshape(index.shape)
-    grams, n = gram_at[distinct], n_grams[distinct]
-    x = np.concatenate([p["word"][word_at[distinct]], p["gram"][grams].sum(axis=1) / n], axis=1)
+    x = np.concatenate([p["word"][word_at[distinct]], p["gram"][gram_at[distinct]]], axis=1)
     keep_f, keep_b = [], []
     forth = run_direction((x @ p["wf"] + p["bf"])[place], mask, p["uf"], keep_f)
     back = run_direction((x @ p["wb"] + p["bb"])[place][::-1], mask[::-1], p["ub"], keep_b)[::-1]
@@ -296,7 +294,7 @@ def _gradients(p: dict, index: np.ndarray, target: np.ndarray, weight: np.ndarra
     d_x = d_f @ p["wf"].T + d_b @ p["wb"].T
     d_word, d_gram = np.zeros_like(p["word"]), np.zeros_like(p["gram"])
     np.add.at(d_word, word_at[distinct], d_x[:, :INPUT])
-    np.add.at(d_gram, grams.ravel(), np.repeat(d_x[:, INPUT:] / n, grams.shape[1], axis=0))
+    np.add.at(d_gram, gram_at[distinct], d_x[:, INPUT:])
     return {"word": d_word, "gram": d_gram, "wf": x.T @ d_f, "wb": x.T @ d_b, "bf": d_f.sum(axis=0),
             "bb": d_b.sum(axis=0), "uf": u_f, "ub": u_b,
             "v": np.einsum("tn,tnh->h", d_score, states), "out": state.T @ error,

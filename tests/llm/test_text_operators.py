@@ -367,18 +367,18 @@ def test_network_gradients_are_exact():
     index = rng.integers(0, 7, (5, toxicity.WINDOW))
     index[0, 20:] = index[1, 3:] = -1
     target, weight = np.array([1, 0, 1, 0, 0.0]), np.array([2, 1, 2, 1, 1.0])
-    words, grams, n = rng.integers(0, 6, 7), rng.integers(1, 9, (7, 3)), np.full((7, 1), 3.0)
+    words, grams = rng.integers(0, 6, 7), rng.integers(0, 9, 7)
 
     def loss():
         mask, at = (index.T >= 0).astype(float), np.maximum(index.T, 0)
-        x = np.concatenate([p["word"][words], p["gram"][grams].sum(1) / n], axis=1)
+        x = np.concatenate([p["word"][words], p["gram"][grams]], axis=1)
         forth = toxicity.run_direction((x @ p["wf"] + p["bf"])[at], mask, p["uf"])
         back = toxicity.run_direction((x @ p["wb"] + p["bb"])[at][::-1], mask[::-1], p["ub"])[::-1]
         _, state = toxicity.pooled(np.concatenate([forth, back], axis=2), mask, p["v"])
         q = toxicity.sigmoid(state @ p["out"] + p["bias"][0])
         return -(weight * (target * np.log(q) + (1 - target) * np.log(1 - q))).sum() / weight.sum()
 
-    found = toxicity._gradients(p, index, target, weight, words, grams, n)
+    found = toxicity._gradients(p, index, target, weight, words, grams)
     for name, values in p.items():
         at = tuple(rng.integers(0, s) for s in values.shape)
         kept = values[at]
@@ -413,6 +413,15 @@ def test_toxic_words_are_found_anywhere():
     assert (toxicity.train(texts[:0], np.array([], int)).probability(["a"]) <= 1).all()
 
 
+def test_toxic_documents_are_found_among_those_held_out(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    found = toxicity.score_toxicity_job(spark, folder).where("held_out")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    rows = found.join(labels, "doc_id").where("toxic is not null").toPandas()
+    toxic = rows["toxic"] == 1
+    assert rows["predicted"][toxic].mean() > 0.7 and rows["predicted"][~toxic].mean() < 0.05
+
+
 @pytest.mark.parametrize("n", [1, 8, 24, 32, 33, 56, 57, 500])
 def test_windows_cover_every_word_and_overlap(n):
     at, mask = toxicity.windows(n)
