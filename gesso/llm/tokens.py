@@ -7,6 +7,7 @@ text, so ids can be remembered by word. Other tokenizers encode text by text.
 from __future__ import annotations
 
 import json
+import struct
 
 import numpy as np
 import regex
@@ -44,19 +45,32 @@ class WordSplitter:
         self.pattern = None
         self.letters = byte_letters()
         self.special = [x["content"] for x in parts.get("added_tokens", [])]
+        self.keeps_letters = False  # whether a run of letters is always one piece
         if ([x.get("type") for x in cleaning] == ["NFC", "Replace", "Lowercase"]
                 and [x.get("type") for x in splitting] == ["Split", "ByteLevel"]
                 and splitting[0]["behavior"] == "Removed" and splitting[0]["invert"]
                 and not splitting[1]["add_prefix_space"] and not splitting[1]["use_regex"]
                 and r"[^\s" in splitting[0]["pattern"]["Regex"]
                 and not any(x["lstrip"] or x["rstrip"] for x in parts.get("added_tokens", []))):
-            self.pattern = regex.compile(splitting[0]["pattern"]["Regex"])
+            rule = splitting[0]["pattern"]["Regex"]
+            self.pattern = regex.compile(rule)
+            before, letters, _ = rule.partition(r"|[\p{L}]+|")
+            self.keeps_letters = (bool(letters) and all(x.startswith("'") for x in before.split("|"))
+                                  and not any(x.isalpha() for x in self.special))
 
     def pieces(self, word: str) -> list[str] | None:
         """The word's pieces, or None where only the library can tell."""
-        if not _PLAIN.fullmatch(word) or any(x in word for x in self.special):
+        if self.keeps_letters and word.isascii() and word.isalpha():
+            return [word.lower()]
+        if not _PLAIN.fullmatch(word):
             return None
-        return self.pattern.findall(word.lower())
+        lower = word.lower()
+        if self.keeps_letters and lower.isalpha():
+            return [lower]
+        for special in self.special:
+            if special in word:
+                return None
+        return self.pattern.findall(lower)
 
     def spelled(self, piece: str) -> str:
         return piece if piece.isascii() else "".join(self.letters[b] for b in piece.encode())
@@ -79,13 +93,15 @@ class TokenEncoder:
         self.by_piece = Memory(self._piece, limit)
 
     def _piece(self, piece: str) -> bytes:
-        found = self.tokenizer.model.tokenize(self.splitter.spelled(piece))
-        return np.array([x.id for x in found], "<u4").tobytes()
+        found = [x.id for x in self.tokenizer.model.tokenize(self.splitter.spelled(piece))]
+        return struct.pack(f"<{len(found)}I", *found)
 
     def _word(self, word: str) -> bytes:
         pieces = self.splitter.pieces(word)
         if pieces is None:
             return self._whole(word)
+        if len(pieces) == 1:
+            return self.by_piece[pieces[0]]
         return b"".join(map(self.by_piece.__getitem__, pieces))
 
     def _whole(self, text: str) -> bytes:
