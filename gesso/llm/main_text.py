@@ -153,8 +153,12 @@ def host_paths(pages: DataFrame) -> DataFrame:
     return votes.groupBy("host").agg(F.max_by("path", F.struct("n", "path")).alias("path"))
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text) with the main text of every page; a null page has an empty text."""
+def extract_main_text(pages: DataFrame, spread: int = 32) -> DataFrame:
+    """(page_id, url, text) with the main text of every page; a null page has an empty text.
+
+    Each host's path is copied ``spread`` times and its pages are dealt over the
+    copies, so that a host with a large share of all pages is no single task.
+    """
     prepare(pages.sparkSession)
 
     @F.arrow_udf("string")
@@ -163,7 +167,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                          zip(html.to_pylist(), path.to_pylist(), strict=True)], pa.string())
 
     own = pages.select("page_id", "url", "html")
-    return (own.withColumn("host", host_of(F.col("url"))).join(host_paths(own), "host", "left")
+    paths = host_paths(own).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(spread)).cast("int")
+    return (own.withColumn("host", host_of(F.col("url"))).withColumn("part", part)
+            .join(paths, ["host", "part"], "left")
             .select("page_id", "url", extracted("html", "path").alias("text")))
 
 
