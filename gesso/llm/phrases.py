@@ -9,6 +9,7 @@ With a slop the same intersection accepts places near the expected ones.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gesso.llm.common import WordTable, prepare, remembered, written
+from gesso.llm.common import prepare, written
 
 # A block of the index: its documents with the place of each one's first word,
 # and its words, joined by spaces, with the end of each one's list in ``places``.
@@ -41,7 +42,6 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     prepare(docs.sparkSession)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = remembered("index words", lambda: WordTable(lambda _: 0, 1, np.int8))
         for batch in batches:
             split = [words_of(x) for x in batch["text"].to_pylist()]
             sizes = np.array([len(x) for x in split], np.int64)
@@ -49,17 +49,16 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             starts = np.cumsum(np.append(0, sizes[:-1] + 1))
             words = [x for one in split for x in one]
             place = np.arange(len(words)) + np.repeat(np.arange(len(sizes)), sizes)
-            at = numbers.index(words)
-            if numbers.extra:
-                own = {w: i for i, w in enumerate(dict.fromkeys(words))}
-                at = np.fromiter(map(own.__getitem__, words), np.int64, len(words))
-            order = np.argsort(at, kind="stable")
-            ends = np.flatnonzero(np.diff(at[order], append=-1)) + 1
-            names = b" ".join([words[i] for i in order[ends - 1]])
+            numbers = defaultdict()
+            numbers.default_factory = numbers.__len__  # a new word takes the next number
+            at = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+            # Word number and place in one integer sort faster than an order of the words.
+            postings = np.sort(at << 32 | place)
+            ends = np.cumsum(np.bincount(at, minlength=len(numbers)))
             yield pa.RecordBatch.from_pylist([{
                 "doc_ids": batch["doc_id"].to_pylist(), "n_words": sizes.tolist(),
-                "starts": starts.tolist(), "words": names, "ends": ends.astype("<u4").tobytes(),
-                "places": place[order].astype("<u4").tobytes()}], schema=ARROW_INDEX)
+                "starts": starts.tolist(), "words": b" ".join(numbers), "ends": ends.astype("<u4").tobytes(),
+                "places": (postings & 0xFFFFFFFF).astype("<u4").tobytes()}], schema=ARROW_INDEX)
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return written(rows.mapInArrow(blocks, INDEX), "word-index")
