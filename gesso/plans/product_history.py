@@ -212,9 +212,10 @@ def stale_open_versions_job(spark: SparkSession, source_dir: str,
 def price_change_effect(versions: DataFrame, orders: DataFrame, days: int = 28) -> DataFrame:
     """Orders and revenue of each product in the days before and after every price change.
 
-    Orders are summed per (product, day) first. Each day on which a price
-    changed then looks up the ``days`` days on either side by equality, so the
-    join spreads over products and days; the changes of one day share the result.
+    Orders are summed per (product, day) first. The days on which a price changed
+    then take their place among a product's order days, where two sliding ranges
+    sum the ``days`` days on either side: a product has one row for each such day,
+    however many orders it holds. The changes of one day share the result.
     """
     in_order = Window.partitionBy("product_id").orderBy("start_date")
     changes = (versions.select("product_id", "start_date", F.col("price").alias("new_price"),
@@ -222,19 +223,18 @@ def price_change_effect(versions: DataFrame, orders: DataFrame, days: int = 28)
                                F.row_number().over(in_order).alias("__n"))
                .where((F.col("__n") > 1) & ~F.col("old_price").eqNullSafe(F.col("new_price")))
                .withColumn("__day", F.col("start_date").cast("date")))
-    daily = (orders.distinct().groupBy("product_id", F.col("order_date").alias("__at"))
+    daily = (orders.distinct().groupBy("product_id", F.col("order_date").alias("__day"))
              .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("revenue")))
-    shift = F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("__shift")
-    near = (changes.select("product_id", "__day").distinct()
-            .select("*", shift).where("__shift != 0")
-            .withColumn("__at", F.date_add("__day", F.col("__shift"))))
-    total = lambda side, column: F.sum(F.when(side, F.col(column)))
-    before, after = F.col("__shift") < 0, F.col("__shift") > 0
-    sums = (near.join(daily, ["product_id", "__at"]).groupBy("product_id", "__day")
-            .agg(total(before, "n").alias("orders_before"),
-                 total(before, "revenue").alias("revenue_before"),
-                 total(after, "n").alias("orders_after"),
-                 total(after, "revenue").alias("revenue_after")))
+    asked = changes.select("product_id", "__day", F.lit(True).alias("__asked")).distinct()
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("__day"))
+    before, after = by_day.rangeBetween(-days, -1), by_day.rangeBetween(1, days)
+    sums = (daily.unionByName(asked, allowMissingColumns=True)
+            .select("product_id", "__day", "__asked",
+                    F.sum("n").over(before).alias("orders_before"),
+                    F.sum("revenue").over(before).alias("revenue_before"),
+                    F.sum("n").over(after).alias("orders_after"),
+                    F.sum("revenue").over(after).alias("revenue_after"))
+            .where("__asked").drop("__asked"))
     filled = lambda name, kind: F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
     return (changes.join(sums, ["product_id", "__day"], "left")
             .select("product_id", "start_date", "old_price", "new_price",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gesso.operators.history import as_of, interval_audit
 from gesso.plans.product_history import (apply_price_changes, open_product_versions,
-                                         update_product_by_name)
+                                         price_change_effect, update_product_by_name)
 
 # Products, names and changes below are made up for the tests.
 PRODUCTS = "product_id long, category_id long, supplier_id long, product_name string, " \
@@ -100,3 +100,18 @@ def test_a_change_before_the_current_version_fails_instead_of_vanishing(spark):
     late = spark.createDataFrame([(2, "Pen", Decimal("11"), "d", _ts(5))], CHANGES)
     with pytest.raises(Exception, match="predates the current version"):
         apply_price_changes(later, late).collect()
+
+
+def test_demand_around_price_changes_is_summed_without_copying_their_days(spark):
+    day = datetime.date(2023, 6, 30)
+    versions = spark.createDataFrame(
+        [(1, _ts(1), Decimal("5.00")), (1, datetime.datetime(2023, 6, 30, 9), Decimal("6.00"))],
+        "product_id long, start_date timestamp_ntz, price decimal(10,2)")
+    # Made-up orders 29, 28 and 1 days before the change, on its day, and 28 and 29 days after it.
+    orders = spark.createDataFrame(
+        [(i, 1, day + datetime.timedelta(days=d), Decimal(10 ** i))
+         for i, d in enumerate((-29, -28, -1, 0, 28, 29))],
+        "order_id long, product_id long, order_date date, total_amount decimal(10,2)")
+    found = price_change_effect(versions, orders)
+    assert [tuple(r)[4:] for r in found.collect()] == [(2, Decimal("110.00"), 1, Decimal("10000.00"))]
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
