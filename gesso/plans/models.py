@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gesso.functions.calendar import month_start
 from gesso.functions.hashing import seeded_unit
 from gesso.plans.reports import distinct_orders, orders_with_category
+from gesso.session import checkpointed
 from gesso.sources.tables import read_table
 
 SEED = 42
@@ -84,13 +85,17 @@ def forecast_category_demand_job(spark: SparkSession, source_dir: str) -> DataFr
 
 # --------------------------------------------------------------- segments
 def rfm_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Recency (days before the day after the last order in the data), frequency, revenue."""
+    """Recency (days before the day after the last order in the data), frequency, revenue.
+
+    The orders are read once: what follows, a model's many passes included, works on
+    the checkpointed row of each customer.
+    """
     known = distinct_orders(orders).join(customers.select("customer_id"), "customer_id", "left_semi")
-    as_of = known.agg(F.date_add(F.max("order_date"), 1).alias("as_of"))
-    per_customer = known.groupBy("customer_id").agg(
+    per_customer = checkpointed(known.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("total_amount").cast("decimal(20,2)").alias("monetary"))
+        F.sum("total_amount").cast("decimal(20,2)").alias("monetary")))
+    as_of = per_customer.agg(F.date_add(F.max("last_order"), 1).alias("as_of"))
     return (per_customer.crossJoin(F.broadcast(as_of))
             .select("customer_id", F.datediff("as_of", "last_order").alias("recency_days"),
                     "frequency", "monetary"))
