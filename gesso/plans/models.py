@@ -173,6 +173,22 @@ def delay_pipeline(seed: int = SEED) -> Pipeline:
     ])
 
 
+# A training example takes about 500 bytes in memory.
+EXAMPLES_PER_TASK = 250_000
+
+
+def deal_evenly(examples: DataFrame, rows: int, per_task: int = EXAMPLES_PER_TASK) -> DataFrame:
+    """Deal examples over tasks by order id, about ``per_task`` of ``rows`` to each at most.
+
+    Joined by customer, a large customer's orders would lie together, and training
+    reads every part again for each level of each tree. Few examples stay as they are.
+    """
+    if rows <= per_task:
+        return examples
+    parts = max(examples.sparkSession.sparkContext.defaultParallelism, -(-rows // per_task))
+    return examples.repartition(parts, "order_id")
+
+
 def split_examples(examples: DataFrame, holdout: float = 0.2, seed: int = SEED):
     """Shipped examples split into training and held-out sets by a hash of the order id."""
     shipped = examples.where(F.col("delay_days").isNotNull())
@@ -183,7 +199,8 @@ def split_examples(examples: DataFrame, holdout: float = 0.2, seed: int = SEED):
 def shipment_delay_model(orders: DataFrame, shipments: DataFrame, products: DataFrame,
                          categories: DataFrame, seed: int = SEED) -> DataFrame:
     """Predicted days to shipment and expected ship date for every order still open."""
-    examples = delay_examples(orders, shipments, products, categories).checkpoint(eager=True)
+    examples = checkpointed(deal_evenly(delay_examples(orders, shipments, products, categories),
+                                        orders.count()))
     training, _ = split_examples(examples, seed=seed)
     model = delay_pipeline(seed).fit(training)
     backlog = examples.where(F.col("delay_days").isNull())

@@ -20,3 +20,10 @@ def test_segments_read_the_orders_once(spark):
     found = {r.customer_id: tuple(r)[1:] for r in features.collect()}
     assert len(found) == 8
     assert found[3] == (1, 5, 3 + 12 + 21 + 30 + 39 + 5)
+
+
+def test_examples_of_one_large_customer_are_dealt_over_tasks(spark):
+    examples = spark.range(4000).select(F.col("id").alias("order_id"), F.lit(7).alias("customer_id"))
+    sizes = [r["count"] for r in models.deal_evenly(examples, 4000, per_task=250)
+             .groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 400
