@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gesso.functions.change import tracked_change
 from gesso.operators.keys import dense_keys
 from gesso.schema import OPEN_END
-from gesso.session import checkpointed
+from gesso.session import stored
 
 START, END, CURRENT = "start_date", "end_date", "current_flag"
 
@@ -105,8 +105,8 @@ def apply_changes(versions: DataFrame, changes: DataFrame, key: str, version_key
                              F.lit(": "), F.col("__t").cast("string"))).cast("boolean")))
                      .select(key, *tracked, "__t", F.lit(1).alias("__kind"), "__seq"))
     # Both tables feed several branches below; each is computed once.
-    events = checkpointed(base_events.unionByName(change_events))
-    numbered = checkpointed(_number_versions(events, key, tracked, null_safe))
+    events = stored(base_events.unionByName(change_events))
+    numbered = stored(_number_versions(events, key, tracked, null_safe))
 
     # A version starts at its first event and holds the values of its last.
     last = F.max(F.struct("__t", "__kind", "__seq", *tracked))
@@ -274,7 +274,7 @@ def apply_extracts(versions: DataFrame, extracts: DataFrame, key: str, version_k
               .withColumn("__opens", F.when(F.col("__t") < F.col("__began"), late.cast("boolean"))
                           .otherwise((F.row_number().over(in_time) == 1) | changed))
               .where("__opens"))
-    dated = checkpointed(
+    dated = stored(
         opened.withColumn("__next", F.lead("__t").over(in_time))
         .select(version_key, key, *tracked, F.col("__t").alias(START),
                 F.coalesce("__next", open_end()).alias(END), F.col("__next").isNull().alias(CURRENT)))

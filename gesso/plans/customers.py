@@ -16,7 +16,7 @@ from gesso import schema
 from gesso.functions.text import normalize_email
 from gesso.operators.checks import primary_key_violations, require_clean
 from gesso.operators.history import apply_extracts
-from gesso.session import checkpointed, releasing, run_dir
+from gesso.session import releasing, run_dir, stored
 from gesso.sources.tables import CommittedStore, read_table, write_snapshot
 
 TRACKED = ("first_name", "last_name", "email", "phone", "address")
@@ -49,15 +49,15 @@ class CustomerHistory:
     def _apply(self, extracts: DataFrame) -> None:
         spec = schema.CUSTOMER_HISTORY
         applied = self.store.read(schema.APPLIED_EXTRACTS)
-        fresh = checkpointed(extracts.select("extracted_at").distinct()
-                             .join(applied, "extracted_at", "left_anti"))
+        fresh = stored(extracts.select("extracted_at").distinct()
+                       .join(applied, "extracted_at", "left_anti"))
         if fresh.isEmpty():
             return
         latest = applied.agg(F.max("extracted_at")).first()[0]
         oldest = fresh.agg(F.min("extracted_at")).first()[0]
         if latest is not None and oldest <= latest:
             raise ValueError(f"the extract of {oldest} is older than one applied before ({latest})")
-        versions = checkpointed(apply_extracts(
+        versions = stored(apply_extracts(
             self.versions(), extracts.join(fresh, "extracted_at", "left_semi"), "customer_id",
             "customer_scd_id", "extracted_at", TRACKED))
         require_clean(primary_key_violations(versions, spec.name, list(spec.primary_key)))
@@ -100,9 +100,9 @@ def merge_duplicate_customers(spark: SparkSession, customers: DataFrame, orders:
     survivors with their order_count and revenue.
     """
     with releasing(spark):
-        survivors = checkpointed(surviving_customers(customers))
+        survivors = stored(surviving_customers(customers))
         ids = survivors.select("identity", F.col("customer_id").alias("surviving_id"))
-        customer_map = checkpointed(
+        customer_map = stored(
             customers.select("customer_id", normalize_email("email").alias("identity"))
             .join(ids, "identity").select("customer_id", "surviving_id"))
         moved = (orders.distinct().join(customer_map, "customer_id")

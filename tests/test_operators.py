@@ -12,6 +12,9 @@ from gesso.operators.conform import apply_defaults, conform
 from gesso.operators.graph import connected_components
 from gesso.operators.joins import anti_join_new, assign_random, attach_picked, lowest_id_by, random_pick
 from gesso.operators.keys import dense_keys
+from gesso.plans import sync
+from gesso.session import releasing, run_dir, stored
+from gesso.sources.tables import CommittedStore
 
 
 # Every frame below is made up for the test.
@@ -126,3 +129,28 @@ def test_components_follow_links_transitively(spark):
                                    (5, "e"), (6, "e"), (6, "f"), (7, "f")], "node long, token string")
     got = {r.node: r.component for r in connected_components(links, "node", "token").collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 5}
+
+
+def test_stored_tables_are_columnar_and_leave_with_their_block(spark):
+    with releasing(spark):
+        inside = stored(spark.range(5))
+        assert inside.count() == 5
+        files = inside.inputFiles()
+        assert files and all(f.endswith(".parquet") for f in files)
+    outside = stored(spark.range(3))
+    with releasing(spark):
+        pass
+    assert outside.count() == 3
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        spark.read.parquet(*files).count()
+
+
+def test_first_load_deals_orders_once(spark):
+    """With nothing committed, new orders are only shuffled to drop repeated deliveries."""
+    store = CommittedStore(spark, run_dir(spark, "empty"))
+    orders = spark.createDataFrame([(1, 7), (1, 7), (2, 8)], "order_id bigint, customer_id bigint")
+    fresh = anti_join_new(sync._distinct_by(orders, "order_id"), store.read(schema.FACT_ORDERS), ["order_id"])
+    assert sorted(map(tuple, fresh.collect())) == [(1, 7), (2, 8)]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
