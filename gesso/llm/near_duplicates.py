@@ -7,10 +7,11 @@ minhashes grows with the square root of the number of tables.
 
 Texts with equal shingle sets are one record from the start. In every table
 bucket the records are first compared with a few of its most connected members,
-which joins most groups. Members that are still apart are compared with ever
-more of the others, until every two members of a bucket have been compared or
-are in one group. Records with too few shingles in common with all other groups
-together are left out of that. Every link is confirmed on the full shingle sets.
+which joins most groups. Records in buckets that still hold several groups are
+then matched on their rarest shingles. Copies of one text share most shingles, but
+two of them that are similar while neither is similar to that text also share
+rare ones, so a large group costs few comparisons and no similar pair is missed.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
@@ -124,8 +125,8 @@ def _members(records: DataFrame) -> DataFrame:
     return written(keys.join(shared, "key"), "minhash-buckets")
 
 
-def _hubs(members: DataFrame, degrees: DataFrame, classes: int) -> DataFrame:
-    """(key, hub): in every bucket, the most connected member of each of so many hash classes.
+def _hubs(members: DataFrame, degrees: DataFrame) -> DataFrame:
+    """(key, hub): in every bucket, the most connected member of each of a few hash classes.
 
     The text that copies were made from meets more records than the copies do
     and is therefore a hub wherever it occurs. Taking one hub from each of
@@ -133,7 +134,7 @@ def _hubs(members: DataFrame, degrees: DataFrame, classes: int) -> DataFrame:
     """
     top = F.max(F.struct("degree", (-F.col("id")).alias("id"))).alias("top")
     return (members.join(degrees, "id")
-            .groupBy("key", F.pmod(F.xxhash64("id"), F.lit(classes)).alias("class")).agg(top)
+            .groupBy("key", F.pmod(F.xxhash64("id"), F.lit(HUBS)).alias("class")).agg(top)
             .select("key", (-F.col("top.id")).alias("hub")))
 
 
@@ -145,56 +146,64 @@ def _unpacked(sets: pa.Array, most: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
 
-def _reach(members: DataFrame, sets: DataFrame, most: str) -> DataFrame:
-    """(id, n, reach): how many of a record's smallest ``most`` shingles any other group has among its own.
+def _open_records(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, component): the records of table buckets that hold more than one group."""
+    found = (members.select("key", "id").join(groups, "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    apart = (found.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("key"))
+    return written(found.join(apart, "key", "left_semi").select("id", "component").distinct(),
+                   "open-records")
+
+
+def _met_shingles(records: DataFrame, sets: DataFrame, most: str) -> DataFrame:
+    """(shingle, id, texts): those of each record's smallest ``most`` shingles that another group has too.
 
-    Records that reach none are left out.
+    ``texts`` counts the records that have the shingle among theirs.
     """
-    each = (members.select("id", "component").distinct()
-            .join(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "shingles"), "id")
-            .select("id", "component", "n",
+    each = (records.join(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "shingles"),
+                         "id")
+            .select("id", "component",
                     F.explode(_unpacked("shingles", F.expr(most).cast("long"))).alias("shingle")))
-    common = (each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("low < high").select("shingle"))
-    return each.join(common, "shingle").groupBy("id", "n").agg(F.count("*").alias("reach"))
+    common = (each.groupBy("shingle")
+              .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                   F.count("*").alias("texts"))
+              .where("low < high").select("shingle", "texts"))
+    return each.select("id", "shingle").join(common, "shingle")
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one group."""
-    apart = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("key"))
-    return members.join(apart, "key", "left_semi")
-
+def _rare_starts(records: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, id, component, n, rest): the rarest shingles by which a record can meet a similar one.
 
-def _still_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(key, id, component, n, reach): members that may be similar to one of another group.
+    Every record's shingles are put in one order, the rarest first. ``rest`` counts
+    those from a shingle on that another group has too. Where two records first meet
+    in that order, they have no more in common than either has left, so only shingles
+    with enough left can be the first that two similar records share.
 
-    Two sets that are similar enough have more in common than either lacks, so
-    they share one of their smallest shingles already: those few are compared
-    first. ``reach`` counts a record's shingles that occur in any other group, which
-    is the most it can have in common with one record there. With the smallest
-    set of the bucket it bounds the similarity from above.
+    Two sets that are similar enough also share one of their smallest shingles. Those
+    few are compared before whole sets are.
     """
-    found = written(_in_open_buckets(
-        members.select("key", "id").join(groups, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))), "open-buckets")
     first = f"n - (n * {percent} + 99) div 100 + 1"
-    found = written(_in_open_buckets(found.join(_reach(found, sets, first).select("id"), "id")), "like-starts")
-    found = found.join(_reach(found, sets, "n"), "id")
-    least = found.groupBy("key").agg(F.min("n").alias("least"))
-    return written(_in_open_buckets(
-        found.join(least, "key")
-        .where(f"100 * reach >= {percent} * (n + greatest(least, reach) - reach)").drop("least")),
-        "members-apart")
-
-
-def _pairs_apart(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (id, hub) of different groups that their reach allows to be similar."""
-    own = members.select("key", F.col("id").alias("hub"), F.col("component").alias("h"),
-                         F.col("n").alias("m"), F.col("reach").alias("r"))
-    return (members.join(own.join(hubs, ["key", "hub"]), "key")
-            .where("component != h")
-            .where(f"100 * least(reach, r) >= {percent} * (n + m - least(reach, r))")
+    alike = written(records.join(_met_shingles(records, sets, first), "id", "left_semi"), "like-starts")
+    rarest_last = Window.partitionBy("id").orderBy(F.desc("texts"), "shingle")
+    sizes = alike.join(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")), "id")
+    return written(_met_shingles(alike, sets, "n").withColumn("rest", F.row_number().over(rarest_last))
+                   .join(sizes, "id").where(f"100 * rest >= {percent} * n")
+                   .select("shingle", "id", "component", "n", "rest"), "rare-starts")
+
+
+def _pairs_apart(starts: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (id, hub) of different groups that may be similar by what they have left.
+
+    The smaller set of a pair has to have more left than a set needs in general, which
+    spares most members of a large group the comparison with each other.
+    """
+    smaller = (starts.where(f"{100 + percent} * rest >= {2 * percent} * n")
+               .select("shingle", F.col("id").alias("hub"), F.col("component").alias("h"),
+                       F.col("n").alias("m"), F.col("rest").alias("r")))
+    return (starts.join(smaller, "shingle")
+            .where("component != h AND n >= m")
+            .where(f"100 * least(rest, r) >= {percent} * (n + m - least(rest, r))")
             .select(F.least("id", "hub").alias("id"), F.greatest("id", "hub").alias("hub")).distinct())
 
 
@@ -242,9 +251,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 3, percent: int = PERCENT
     text without words has an empty set and is linked with nothing. Each
     record is first confirmed against the hub whose signature is most like its
     own, then against other hubs with a like signature if the ends are still
-    apart. After that signatures no longer count: new hubs, eight times as many
-    each time, are confirmed against all members apart from them, until no
-    bucket has any.
+    apart. After that neither hubs nor signatures count: records whose bucket still
+    holds another group are confirmed against all that they may be similar to by
+    their rarest shingles.
     """
     sets = shingle_sets(docs, size, doc_id, text)
     prints = ["n_shingles", "print_a", "print_b"]
@@ -253,7 +262,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 3, percent: int = PERCENT
                                       "id")
     members = _members(records)
     degrees = written(members.groupBy("id").agg(F.sum("n").alias("degree")), "degrees")
-    hubs = written(_hubs(members, degrees, HUBS), "hubs")
+    hubs = written(_hubs(members, degrees), "hubs")
     pairs = members.join(hubs, "key").where("id != hub").select("id", "hub").distinct()
     pairs = _with_both(pairs, sets, "signature").withColumn(
         "shared", _shared.asNondeterministic()("signature_a", "signature_b"))
@@ -270,17 +279,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 3, percent: int = PERCENT
              .where(F.coalesce("g", "id") != F.coalesce("h", "hub")).select("id", "hub"))
     links = links.union(_confirmed(apart, sets, percent))
     groups = _components(links)
-    classes = HUBS
-    members = _still_apart(members, groups, sets, percent)
-    while not members.isEmpty():
-        classes *= 8
-        hubs = written(_hubs(members, degrees, classes), "hubs")
-        more = _confirmed(_pairs_apart(members, hubs, percent), sets, percent)
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = _components(links)
-        members = members.join(hubs.withColumnRenamed("hub", "id"), ["key", "id"], "left_anti")
-        members = _still_apart(members, groups, sets, percent)
+    starts = _rare_starts(_open_records(members, groups), sets, percent)
+    groups = _components(links.union(_confirmed(_pairs_apart(starts, percent), sets, percent)))
     return (sets.select("doc_id", *prints).join(equal, prints, "left")
             .join(groups, "id", "left")
             .select("doc_id", "n_shingles",

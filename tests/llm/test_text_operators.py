@@ -224,6 +224,34 @@ def test_near_duplicates_with_unlike_signatures(spark):
     assert {x.component_id for x in found.collect()} == {0}
 
 
+def test_near_duplicates_compare_few_copies_just_below_the_limit(spark, monkeypatch):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(200)]
+    texts = [list(base) for _ in range(300)]
+    for copy in texts[1:]:  # about 81 % similar to the first, and each edit occurs in other copies too
+        for at in rng.sample(range(2, 198, 4), 7):
+            copy[at] = f"n{at}-{rng.randrange(5)}"
+    texts[-1] = [*texts[-2][:100], "x", *texts[-2][101:]]  # similar to the one before it, not to the first
+    sets = [{tuple(x[i:i + 3]) for i in range(198)} for x in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    found = near_duplicates.near_duplicate_groups(documents(spark, [" ".join(x) for x in texts]))
+    assert [x.component_id for x in found.orderBy("doc_id").collect()] == label
+    among_members = sum(compared[2:])  # the first two steps compare with a few hubs only
+    assert among_members < len(texts) * (len(texts) - 1) / 2 / 4
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav>menu</nav>
 <div class="cookie-notice">agree</div><article class="post-%d"><h1>Head &amp; more</h1><script>if (a<b) "</p>"</script>
 <p>One  <b>bo</b>ld<br>line</p><form>field</form><p>Two &lt;x&gt;<!-- gone --><div class="comments"><p>me too</p></div></article>
