@@ -112,8 +112,7 @@ class PriceHistoryStream:
         """Log a micro-batch's changes and rewrite the name buckets it touches."""
         self.commits(before=batch_id)
         log_dir = f"{self.state_dir}/changes"
-        (batch.withColumn("bucket", _bucket()).write.partitionBy("bucket").mode("overwrite")
-         .parquet(f"{log_dir}/batch={batch_id}"))
+        _write_buckets(batch, f"{log_dir}/batch={batch_id}")
         # At most LOG_BUCKETS values reach the driver.
         touched = [r["bucket"] for r in batch.select(_bucket().alias("bucket")).distinct().collect()]
         if not touched:
@@ -127,11 +126,10 @@ class PriceHistoryStream:
         rebuilt = apply_price_changes(start_state, log.join(names, "product_name", "left_semi"),
                                       key_start=top)
         kept = self.current(touched).drop("bucket").join(names, "product_name", "left_anti")
-        rows = (kept.unionByName(rebuilt.select(*VERSIONS.names))
-                .withColumn("bucket", _bucket())).checkpoint(eager=True)
-        rows.write.partitionBy("bucket").mode("overwrite").parquet(
-            f"{self.state_dir}/dim/run={batch_id}")
-        summary = rows.groupBy("bucket").agg(F.max("product_scd_id").alias("top")).collect()
+        run_dir = f"{self.state_dir}/dim/run={batch_id}"
+        _write_buckets(kept.unionByName(rebuilt.select(*VERSIONS.names)), run_dir)
+        summary = (self.spark.read.schema("product_scd_id bigint, bucket int").parquet(run_dir)
+                   .groupBy("bucket").agg(F.max("product_scd_id").alias("top")).collect())
         new_top = max([top] + [int(r["top"]) for r in summary])
         # Buckets without products (only unknown names changed) keep the start state.
         records = [(batch_id, int(r["bucket"]), new_top) for r in summary]
@@ -156,3 +154,13 @@ class PriceHistoryStream:
 def _bucket():
     """The name bucket of a row (log and snapshot share it)."""
     return F.pmod(F.xxhash64("product_name"), F.lit(LOG_BUCKETS)).cast("int")
+
+
+def _write_buckets(rows: DataFrame, folder: str) -> None:
+    """Write rows by name bucket, each bucket by one task unless it is large.
+
+    Otherwise every task would leave a small file in every bucket, and writing,
+    listing and reading them back would take longer than the rows themselves.
+    """
+    (rows.withColumn("bucket", _bucket()).hint("rebalance", F.col("bucket"))
+     .write.partitionBy("bucket").mode("overwrite").parquet(folder))

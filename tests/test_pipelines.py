@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -13,6 +15,8 @@ from gesso.plans.normalize import load_shop_from_csv, normalize_feeds
 from gesso.plans.warehouse import build_warehouse
 from gesso.sources.feeds import staged_schema, CATALOG_COLUMNS, PEOPLE_COLUMNS
 from gesso.sources.tables import read_snapshot, read_table
+from gesso.streaming.common import run
+from gesso.streaming.prices import CHANGES_SCHEMA, PriceHistoryStream
 
 
 def _target():
@@ -88,3 +92,21 @@ def test_a_wrong_field_count_writes_nothing(spark):
     with pytest.raises(ValueError, match="field count"):
         load_shop_from_csv(spark, _feed("catalog", {"a.csv": ["1,2"]}), _feed("people", {}), target)
     assert not os.path.exists(target)
+
+
+def test_price_stream_keeps_a_name_bucket_in_one_file(spark):
+    """A bucket's closed and new versions are computed apart and still land in one file."""
+    folder = tempfile.mkdtemp(prefix="gesso-prices-")
+    products = spark.createDataFrame(
+        [(i, 1, 1, f"brush {i}", "round", Decimal(5), 1) for i in range(40)], schema.PRODUCTS.struct())
+    changes = spark.createDataFrame(
+        [(i, f"brush {i}", Decimal(6), "round", datetime(2024, 3, 1)) for i in range(40)], CHANGES_SCHEMA)
+    changes.write.parquet(f"{folder}/in")
+    stream = PriceHistoryStream(spark, products, f"{folder}/state")
+    run(stream.start(f"{folder}/in", f"{folder}/progress"))
+    for table in ("changes/batch=0", "dim/run=0"):
+        buckets = glob.glob(f"{folder}/state/{table}/bucket=*")
+        assert len(buckets) > 1
+        assert all(len(glob.glob(f"{b}/*.parquet")) == 1 for b in buckets)
+    prices = stream.versions().groupBy("price").count().collect()
+    assert {int(r["price"]): r["count"] for r in prices} == {5: 40, 6: 40}
